@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from claimscope.plans import analyses
+from claimscope.plans import analyses, enrichment
 
 JOBS = {
     "monthly_performance": analyses.monthly_performance,
@@ -22,4 +22,30 @@ JOBS = {
     "portfolio_kpis": analyses.portfolio_kpis,
     "selected_metric_value": analyses.selected_metric_value,
     "regional_role_view": analyses.regional_role_view,
+    "severity_band": enrichment.severity_band,
+    "claim_complexity": enrichment.claim_complexity,
+    "prior_claims_count": enrichment.prior_claims_count,
+    "censor_dates": enrichment.censor_dates,
+    "claim_financials": enrichment.claim_financials,
+    "cycle_times": enrichment.cycle_times,
+    "sla_compliance_flag": enrichment.sla_compliance_flag,
+    "fraud_risk_score": enrichment.fraud_risk_score,
+    "referral_flag": enrichment.referral_flag,
+    "risk_band": enrichment.risk_band,
+    "review_priority": enrichment.review_priority,
+    "risk_rank_percentile": enrichment.risk_rank_percentile,
+    "enrich_claims": enrichment.enrich_claims,
+    "global_risk_rank": enrichment.global_risk_rank,
+    "review_queue": enrichment.review_queue,
+    "capacity_scenarios": enrichment.capacity_scenarios,
+    "review_capacity_measures": enrichment.review_capacity_measures,
+    "handler_effectiveness": enrichment.handler_effectiveness,
+    "regional_handler_effectiveness": enrichment.regional_handler_effectiveness,
+    "claims_to_date": enrichment.claims_to_date,
+    "prior_year_comparison": enrichment.prior_year_comparison,
+    "rolling_twelve_months": enrichment.rolling_twelve_months,
+    "executive_attention": enrichment.executive_attention,
+    "claims_by_date_role": enrichment.claims_by_date_role,
+    "claims_with_dimensions": enrichment.claims_with_dimensions,
+    "slicer_values": enrichment.slicer_values,
 }
