@@ -11,7 +11,8 @@ from claimscope.schemas import (DATE_COLUMNS, INT_COLUMNS, KEY_COLUMNS, MONEY_CO
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,2})?$"
-WHOLE_NUMBER = r"^-?[0-9]+(\.0*)?$"
+INTEGER = r"^-?[0-9]+$"
+WHOLE_DECIMAL = r"^-?[0-9]+\.0*$"
 ANY_NUMBER = r"^-?[0-9]+(\.[0-9]*)?([eE][-+]?[0-9]+)?$"
 
 
@@ -22,7 +23,7 @@ def _col(c) -> Column:
 def parse_date(c) -> Column:
     """A date when the text is exactly ``yyyy-MM-dd`` and a real calendar day."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def parse_decimal(c, dtype: T.DecimalType = MONEY_TYPE) -> Column:
@@ -34,8 +35,8 @@ def parse_decimal(c, dtype: T.DecimalType = MONEY_TYPE) -> Column:
 def parse_int(c) -> Column:
     """An int when the text is an integer or a decimal with zero fraction ('12.0')."""
     c = _col(c)
-    return F.when(c.rlike(WHOLE_NUMBER),
-                  F.regexp_replace(c, r"\.0*$", "").try_cast(T.IntegerType()))
+    return (F.when(c.rlike(INTEGER), c.try_cast(T.IntegerType()))
+            .when(c.rlike(WHOLE_DECIMAL), F.substring_index(c, ".", 1).try_cast(T.IntegerType())))
 
 
 def parse_double(c) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from claimscope.plans import analyses, enrichment
+from claimscope.plans import analyses, enrichment, extract
 
 JOBS = {
     "monthly_performance": analyses.monthly_performance,
@@ -48,4 +48,33 @@ JOBS = {
     "claims_by_date_role": enrichment.claims_by_date_role,
     "claims_with_dimensions": enrichment.claims_with_dimensions,
     "slicer_values": enrichment.slicer_values,
+    "load_typed_claims": extract.load_typed_claims,
+    "infer_column_types": extract.infer_column_types,
+    "normalize_claim_labels": extract.normalize_claim_labels,
+    "duplicate_claim_counts": extract.duplicate_claim_counts,
+    "stage_clean_claims": extract.stage_clean_claims,
+    "drop_listed_duplicates": extract.drop_listed_duplicates,
+    "apply_manifest_corrections": extract.apply_manifest_corrections,
+    "dedupe_first_claim": extract.dedupe_first_claim,
+    "restore_labels_from_keys": extract.restore_labels_from_keys,
+    "encode_label_keys": extract.encode_label_keys,
+    "date_keys_and_durations": extract.date_keys_and_durations,
+    "trim_text_columns": extract.trim_text_columns,
+    "detect_defects": extract.detect_defects,
+    "quarantine_split": extract.quarantine_split,
+    "validate_raw_extract": extract.validate_raw_extract,
+    "validation_summary": extract.validation_summary,
+    "claims_gate_report": extract.claims_gate_report,
+    "build_claims_star": extract.build_claims_star,
+    "portfolio_metrics": extract.portfolio_metrics,
+    "qa_dataset_checks": extract.qa_dataset_checks,
+    "claims_refresh_run": extract.claims_refresh_run,
+    "issues_in_context": extract.issues_in_context,
+    "data_quality_measures": extract.data_quality_measures,
+    "audit_fact": extract.audit_fact,
+    "check_constraints": extract.check_constraints,
+    "orphan_keys": extract.orphan_keys,
+    "table_fingerprint": extract.table_fingerprint,
+    "column_profile": extract.column_profile,
+    "scan_sensitive_text": extract.scan_sensitive_text,
 }
