@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from claimscope.plans import analyses, enrichment, extract
+from claimscope.plans import analyses, enrichment, extract, reports
 
 JOBS = {
     "monthly_performance": analyses.monthly_performance,
@@ -77,4 +77,13 @@ JOBS = {
     "table_fingerprint": extract.table_fingerprint,
     "column_profile": extract.column_profile,
     "scan_sensitive_text": extract.scan_sensitive_text,
+    "executive_page": reports.executive_page,
+    "operations_page": reports.operations_page,
+    "risk_review_page": reports.risk_review_page,
+    "financial_page": reports.financial_page,
+    "regional_page": reports.regional_page,
+    "handler_page": reports.handler_page,
+    "root_cause_page": reports.root_cause_page,
+    "data_quality_page": reports.data_quality_page,
+    "approx_percentiles": reports.approx_percentiles,
 }
