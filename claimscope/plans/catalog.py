@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from claimscope.plans import analyses, enrichment, extract, reports
+from claimscope.plans import analyses, enrichment, extract, reports, streams
 
 JOBS = {
     "monthly_performance": analyses.monthly_performance,
@@ -86,4 +86,10 @@ JOBS = {
     "root_cause_page": reports.root_cause_page,
     "data_quality_page": reports.data_quality_page,
     "approx_percentiles": reports.approx_percentiles,
+    "inject_defects": extract.inject_defects,
+    "portfolio_findings": extract.portfolio_findings,
+    "reconcile_metrics": extract.reconcile_metrics,
+    "stream_detect_defects": streams.stream_detect_defects,
+    "stream_quarantine_split": streams.stream_quarantine_split,
+    "stream_load_typed_claims": streams.stream_load_typed_claims,
 }

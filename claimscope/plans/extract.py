@@ -79,7 +79,7 @@ def quarantine_split(spark: SparkSession, root: str) -> DataFrame:
     """Mark every raw row ACCEPT or QUARANTINE; the two sets are written as separate
     tables (one folder per outcome) and read back together."""
     ruled = Q.quarantine_rules(read_raw(spark, root), _vocab(spark, root))
-    out = work_dir(spark, "quarantine")
+    out = f"{work_dir(spark, 'quarantine')}/routed"
     ruled.write.partitionBy("validation_outcome").parquet(out)
     return spark.read.schema(ruled.schema).parquet(out).select(*ruled.columns)
 
@@ -147,3 +147,25 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_sensitive_text(spark: SparkSession, root: str) -> DataFrame:
     return A.scan_sensitive(read_table(spark, root, "documents"))
+
+
+def inject_defects(spark: SparkSession, root: str) -> DataFrame:
+    """Corrupt a raw-form copy of the fact and return the manifest of what was changed."""
+    from claimscope.operators.inject import inject_defects as corrupt, raw_form
+    raw = raw_form(read_fact(spark, root), read_dimensions(spark, root))
+    _, manifest = corrupt(raw)
+    return manifest
+
+
+def portfolio_findings(spark: SparkSession, root: str) -> DataFrame:
+    """The eight narrative findings over the star built from the raw extract."""
+    from claimscope.operators.findings import portfolio_findings as findings
+    run = new_run(spark, root, "findings")
+    return findings(run.build_star(), run.dims)
+
+
+def reconcile_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Ten headline metrics of the published summary against a recomputation from the fact."""
+    from claimscope.operators.findings import reconcile_metrics as reconcile
+    run = new_run(spark, root, "reconcile")
+    return reconcile(run.metrics(), run.build_star(), run.dims["dim_status"])
