@@ -46,18 +46,22 @@ class Vocabulary:
         self.statuses = tuple(statuses)
         self.claim_types = tuple(claim_types)
 
-    @staticmethod
-    def _labels(dim: DataFrame, column: str) -> list[str]:
-        rows = dim.select(column).where(F.col(column).isNotNull()).distinct().limit(MAX_VOCABULARY + 1).collect()
-        if len(rows) > MAX_VOCABULARY:
-            raise ValueError(f"vocabulary {column} has more than {MAX_VOCABULARY} members")
-        return sorted(r[0] for r in rows)
-
     @classmethod
     def from_dimensions(cls, dim_region: DataFrame, dim_status: DataFrame,
                         dim_claim_type: DataFrame) -> "Vocabulary":
-        return cls(cls._labels(dim_region, "region"), cls._labels(dim_status, "claim_status"),
-                   cls._labels(dim_claim_type, "claim_type"))
+        """Collect the three vocabularies in one job, refusing unexpectedly large ones."""
+        tagged = (dim_region.select(F.lit("region").alias("kind"), F.col("region").alias("label"))
+                  .unionByName(dim_status.select(F.lit("status").alias("kind"), F.col("claim_status").alias("label")))
+                  .unionByName(dim_claim_type.select(F.lit("claim_type").alias("kind"),
+                                                     F.col("claim_type").alias("label")))
+                  .where(F.col("label").isNotNull()).distinct())
+        rows = tagged.limit(3 * MAX_VOCABULARY + 1).collect()
+        if len(rows) > 3 * MAX_VOCABULARY:
+            raise ValueError(f"vocabularies have more than {MAX_VOCABULARY} members each")
+        by_kind = {"region": [], "status": [], "claim_type": []}
+        for r in rows:
+            by_kind[r.kind].append(r.label)
+        return cls(sorted(by_kind["region"]), sorted(by_kind["status"]), sorted(by_kind["claim_type"]))
 
 
 def _number(c: Column) -> Column:
@@ -131,12 +135,15 @@ def confirm_manifest(raw: DataFrame, manifest: DataFrame, vocab: Vocabulary,
     row's claim id occurs on more than one raw row.
     """
     copies = raw.groupBy("claim_id").agg(F.count(F.lit(1)).alias("_copies"))
-    cells = F.create_map(*[x for c in raw.columns if c != "_raw_row_id"
-                           for x in (F.lit(c), F.col(c).cast("string"))])
-    rows = (raw.join(copies, "claim_id", "left")
-            .select(F.col("_raw_row_id"), F.col("claim_id").alias("_raw_claim_id"),
-                    F.col("loss_date").alias("_loss_date"), "_copies", cells.alias("_cells")))
-    joined = manifest.join(rows, manifest["raw_row_id"] == rows["_raw_row_id"], "left")
+    # The manifest names at most every raw column; carry only the cells it tests.
+    named = {r[0] for r in manifest.select("column_name").distinct().limit(len(raw.columns) + 1).collect()}
+    raw_cols = [c for c in raw.columns if c != "_raw_row_id" and (c in named or c in ("claim_id", "loss_date"))]
+    rows = raw.select(F.col("_raw_row_id"), *[F.col(c).cast("string").alias(f"_cell_{c}") for c in raw_cols])
+    # Only listed rows are joined and carry their cells; the cell map is built after the join.
+    joined = (manifest.join(rows, manifest["raw_row_id"] == rows["_raw_row_id"], "left")
+              .join(copies.withColumnRenamed("claim_id", "_cell_claim_id"), "_cell_claim_id", "left"))
+    cells = F.create_map(*[x for c in raw_cols for x in (F.lit(c), F.col(f"_cell_{c}"))])
+    joined = joined.withColumn("_cells", cells).withColumn("_loss_date", F.col("_cell_loss_date"))
     tested = F.try_element_at(F.col("_cells"), F.col("column_name"))
     predicates = rule_predicates(tested, F.col("_loss_date"), vocab, as_of)
     verdict = F.lit(False)

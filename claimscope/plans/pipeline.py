@@ -13,6 +13,7 @@ stages and callers never recompute earlier ones.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 import time
 import uuid
 
@@ -65,13 +66,13 @@ class ClaimsRefresh:
         confirmed = self.spark.read.parquet(self.path("_confirmed_manifest"))
         Q.issue_log(confirmed).write.parquet(self.path("issue_log"))
         issues = self.spark.read.parquet(self.path("issue_log"))
-        summary = Q.validation_summary(self.raw, confirmed, issues)
+        Q.validation_summary(self.raw, confirmed, issues).write.parquet(self.path("validation_summary"))
+        summary = self.spark.read.parquet(self.path("validation_summary"))
         summary.coalesce(1).write.json(self.path("validation_summary.json"))
-        summary.write.parquet(self.path("validation_summary"))
-        missed = confirmed.where(~F.col("confirmed")).select("seed_id").orderBy("seed_id")
-        sample = [r.seed_id for r in missed.limit(50).collect()]
-        if sample:
-            raise ValidationError(f"{missed.count()} listed defects not confirmed, e.g. {', '.join(sample)}")
+        missed = summary.select(F.size("missed_seed_ids").alias("n"),
+                                F.slice("missed_seed_ids", 1, 50).alias("sample")).first()
+        if missed.n:
+            raise ValidationError(f"{missed.n} listed defects not confirmed, e.g. {', '.join(missed.sample)}")
         self._issues = issues
         return issues
 
@@ -98,9 +99,12 @@ class ClaimsRefresh:
         Q.assert_gate(Q.gate_report(typed, self.as_of))
         fact = PB.to_fact(typed).withColumn("loss_month", F.date_format("loss_date", "yyyy-MM"))
         fact.write.partitionBy("loss_month").parquet(self.path("fact_claims"))
-        for name in DIMENSIONS:
-            self.dims[name].write.parquet(self.path(name))
-        calendar_dimension(self.spark).write.parquet(self.path("calendar_dimension"))
+        tables = {name: self.dims[name] for name in DIMENSIONS}
+        tables["calendar_dimension"] = calendar_dimension(self.spark)
+        # Small independent writes: submit them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            for done in [pool.submit(df.write.parquet, self.path(name)) for name, df in tables.items()]:
+                done.result()
         self._fact = self.read_fact()
         self.register_views()
         return self._fact
