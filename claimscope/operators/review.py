@@ -167,6 +167,12 @@ def handler_effectiveness(fact: DataFrame) -> DataFrame:
         "complexity_index": F.try_divide(mine["severity"], theirs["severity"]),
     }
     scored = joined.select("handler_key", *[v.alias(k) for k, v in indices.items()])
-    balanced = sum(F.lit(w) * F.least(F.coalesce(F.col(k), F.lit(0.0)), F.lit(INDEX_CAP))
-                   for k, w in EFFECTIVENESS_WEIGHTS.items())
-    return scored.select("handler_key", *indices.keys(), balanced.alias("balanced_score"))
+    return scored.select("handler_key", *indices.keys(), balanced_score(*[F.col(k) for k in indices]).alias(
+        "balanced_score"))
+
+
+def balanced_score(throughput, service, quality, complexity) -> F.Column:
+    """0.25 T + 0.35 S + 0.25 Q + 0.15 C, each index capped at 1.5 and a null index counting 0."""
+    parts = dict(zip(EFFECTIVENESS_WEIGHTS, (throughput, service, quality, complexity)))
+    return sum(F.lit(EFFECTIVENESS_WEIGHTS[k]) * F.least(F.coalesce(v, F.lit(0.0)), F.lit(INDEX_CAP))
+               for k, v in parts.items())

@@ -48,7 +48,7 @@ class ClaimsRefresh:
         self.dims = read_dimensions(spark, root)
         self.vocab = Q.Vocabulary.from_dimensions(self.dims["dim_region"], self.dims["dim_status"],
                                                   self.dims["dim_claim_type"])
-        self._issues = None
+        self._validation = None
         self._fact = None
         self._scenarios = None
 
@@ -56,29 +56,33 @@ class ClaimsRefresh:
         return f"{self.out_dir}/{name}"
 
     # -- validation -------------------------------------------------------------
+    def write_validation(self) -> tuple[DataFrame, DataFrame]:
+        """Write the issue log and the validation summary; return both, read back."""
+        if self._validation is None:
+            confirmed = Q.confirm_manifest(self.raw, self.manifest, self.vocab, self.as_of)
+            confirmed.write.mode("errorifexists").parquet(self.path("_confirmed_manifest"))
+            confirmed = self.spark.read.parquet(self.path("_confirmed_manifest"))
+            Q.issue_log(confirmed).write.parquet(self.path("issue_log"))
+            issues = self.spark.read.parquet(self.path("issue_log"))
+            Q.validation_summary(self.raw, confirmed, issues).write.parquet(self.path("validation_summary"))
+            summary = self.spark.read.parquet(self.path("validation_summary"))
+            summary.coalesce(1).write.json(self.path("validation_summary.json"))
+            self._validation = (issues, summary)
+        return self._validation
+
     def validate(self) -> DataFrame:
         """Write the issue log and the validation summary; fail when a listed defect
-        is not confirmed, naming the missed seed ids."""
-        if self._issues is not None:
-            return self._issues
-        confirmed = Q.confirm_manifest(self.raw, self.manifest, self.vocab, self.as_of)
-        confirmed.write.mode("errorifexists").parquet(self.path("_confirmed_manifest"))
-        confirmed = self.spark.read.parquet(self.path("_confirmed_manifest"))
-        Q.issue_log(confirmed).write.parquet(self.path("issue_log"))
-        issues = self.spark.read.parquet(self.path("issue_log"))
-        Q.validation_summary(self.raw, confirmed, issues).write.parquet(self.path("validation_summary"))
-        summary = self.spark.read.parquet(self.path("validation_summary"))
-        summary.coalesce(1).write.json(self.path("validation_summary.json"))
+        is not confirmed, naming the missed seed ids. Returns the issue log."""
+        issues, summary = self.write_validation()
         missed = summary.select(F.size("missed_seed_ids").alias("n"),
                                 F.slice("missed_seed_ids", 1, 50).alias("sample")).first()
         if missed.n:
             raise ValidationError(f"{missed.n} listed defects not confirmed, e.g. {', '.join(missed.sample)}")
-        self._issues = issues
         return issues
 
     def validation_summary(self) -> DataFrame:
-        self.validate()
-        return self.spark.read.parquet(self.path("validation_summary"))
+        """The summary of the validation run, missed seed ids included; never fails on a miss."""
+        return self.write_validation()[1]
 
     # -- star -------------------------------------------------------------------
     def typed_claims(self, check: bool = True) -> DataFrame:
