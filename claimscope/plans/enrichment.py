@@ -9,6 +9,7 @@ from claimscope.operators import periods as T
 from claimscope.operators import portfolio as P
 from claimscope.operators import review as V
 from claimscope.operators import star as S
+from claimscope.session import work_dir
 from claimscope.sources.tables import read_dimensions, read_fact, read_table
 
 
@@ -83,7 +84,11 @@ def review_queue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def capacity_scenarios(spark: SparkSession, root: str) -> DataFrame:
-    return V.capacity_scenarios(read_fact(spark, root))
+    """The scenario table per investigation capacity, written beside the claims tables it
+    summarises (in the job's work folder) and read back."""
+    out = f"{work_dir(spark, 'scenarios')}/capacity_scenarios"
+    V.capacity_scenarios(read_fact(spark, root)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def review_capacity_measures(spark: SparkSession, root: str) -> DataFrame:

@@ -89,7 +89,11 @@ class ClaimsRefresh:
         return PB.typed_claims(self.raw, self.manifest, check=check)
 
     def gate_report(self) -> DataFrame:
-        return Q.gate_report(self.typed_claims(check=False), self.as_of)
+        """Write the publishing-gate violation counts; fail when any is above zero."""
+        Q.gate_report(self.typed_claims(check=False), self.as_of).write.parquet(self.path("gate_report"))
+        report = self.spark.read.parquet(self.path("gate_report"))
+        Q.assert_gate(report)
+        return report
 
     def build_star(self) -> DataFrame:
         """Repair, type, gate and publish the fact, nine dimensions and the calendar."""
