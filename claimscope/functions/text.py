@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 WS = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
       r"\x{202F}\x{205F}\x{3000}]")
 
-EDGE_WS = f"^{WS}+|{WS}+$"
-ONLY_WS = f"^{WS}*$"
+# The same characters as a plain string, for Spark's native character-set trim.
+WS_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
+            "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
 CONTROL = r"\p{Cc}"
 
 
@@ -23,19 +25,19 @@ def _col(c) -> Column:
 
 def trim_ws(c) -> Column:
     """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), EDGE_WS, "")
+    return F.trim(_col(c), F.lit(WS_CHARS))
 
 
 def is_blank(c) -> Column:
     """True when the text is null or holds only white space."""
     c = _col(c)
-    return c.isNull() | c.rlike(ONLY_WS)
+    return c.isNull() | (trim_ws(c) == "")
 
 
 def has_edge_ws(c) -> Column:
     """True when the text differs from itself with edge white space removed."""
     c = _col(c)
-    return F.coalesce(c.rlike(f"^{WS}|{WS}$"), F.lit(False))
+    return F.coalesce(trim_ws(c) != c, F.lit(False))
 
 
 def normalize_text(c) -> Column:

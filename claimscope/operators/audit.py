@@ -132,7 +132,12 @@ def scan_sensitive(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     has_term = F.lit(False)
     for term in terms:
         has_term = has_term | lowered.contains(term.lower())
+    # Cheap substring tests decide first; the regular expressions run only on candidates.
+    email = F.when(text.contains("@"), text.rlike(EMAIL_PATTERN)).otherwise(F.lit(False))
+    user_path = F.when(lowered.contains(":\\users\\"), text.rlike(USER_PATH_PATTERN)).otherwise(F.lit(False))
+    secret = F.when(text.contains("ghp_") | text.contains("github_pat_") | text.contains("sk-"),
+                    text.rlike(SECRET_PATTERN)).otherwise(F.lit(False))
     flags = docs.where(text.isNotNull()).select(
-        F.col(id_col), has_term.alias("has_term"), text.rlike(EMAIL_PATTERN).alias("has_email"),
-        text.rlike(USER_PATH_PATTERN).alias("has_user_path"), text.rlike(SECRET_PATTERN).alias("has_secret"))
+        F.col(id_col), has_term.alias("has_term"), email.alias("has_email"),
+        user_path.alias("has_user_path"), secret.alias("has_secret"))
     return flags.where(F.col("has_term") | F.col("has_email") | F.col("has_user_path") | F.col("has_secret"))
