@@ -1,8 +1,9 @@
 """Claim grain: one row per claim, first copies and duplicate counts.
 
-All three are hash aggregates, so copies of a claim are combined inside each map
-task before the shuffle; a claim repeated on a third of all rows costs one row
-per task on the wire, not a third of the table in one task.
+All of them aggregate with map-side combining, so copies of a claim are
+combined inside each map task before the shuffle; a claim repeated on a third
+of all rows costs one row per task on the wire, not a third of the table in
+one task.
 """
 
 from __future__ import annotations
@@ -19,14 +20,13 @@ def distinct_claims(fact: DataFrame, key: str = "claim_id") -> DataFrame:
 def first_per_claim(raw: DataFrame, key: str = "claim_id", order: str = "_raw_row_id") -> DataFrame:
     """The row with the lowest ``order`` per ``key``, all columns unchanged.
 
-    ``min`` over a struct led by ``order`` is a partial aggregate, so this never
-    sorts a whole group.
+    ``order`` must be unique per row (the raw row number is). The lowest number
+    per key comes from a narrow partial aggregate, and the rows are kept by a
+    semi-join on that number: wide rows move at most once, and not at all when
+    they are already partitioned by the row number (as after manifest patching).
     """
-    rest = [c for c in raw.columns if c not in (key, order)]
-    first = F.min(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_first")
-    return (raw.groupBy(key).agg(first)
-            .select(F.col(key), *[F.col(f"_first.{c}").alias(c) for c in [order, *rest]])
-            .select(*raw.columns))
+    firsts = raw.groupBy(key).agg(F.min(order).alias(order)).select(order)
+    return raw.join(firsts, order, "left_semi").select(*raw.columns)
 
 
 def duplicate_counts(raw: DataFrame, key: str = "claim_id") -> DataFrame:
