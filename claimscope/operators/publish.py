@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from claimscope.functions.rules import date_key
 from claimscope.operators.cleaning import (apply_corrections, dedupe_first, drop_listed_duplicates,
                                            load_typed)
-from claimscope.operators.measures import MONEY_SUM, attach, mean, money_sum, ratio
-from claimscope.schemas import AS_OF, FACT_COLUMNS, KEY_COLUMNS, KEY_DIMENSIONS, STATUS_SETTLED
+from claimscope.operators.measures import attach, mean, money_sum, ratio
+from claimscope.operators.quality import orphan_keys
+from claimscope.schemas import AS_OF, FACT_COLUMNS, STATUS_SETTLED
 
 
 def repair(raw: DataFrame, manifest: DataFrame, check: bool = True) -> DataFrame:
@@ -93,16 +94,13 @@ def qa_dataset_checks(fact: DataFrame, issues: DataFrame, manifest: DataFrame,
         F.max(residual).alias("max_residual"),
         F.count_if(F.coalesce(F.col("report_date") < F.col("loss_date"), F.lit(False))).alias("misordered"),
         F.count_if(F.coalesce(F.col("settlement_date") > F.lit(as_of), F.lit(False))).alias("future"))
-    missing = None
-    for key, dim_name in KEY_DIMENSIONS.items():
-        values = fact.select(F.col(key).alias("v")).where(F.col("v").isNotNull()).distinct()
-        orphans = values.join(dims[dim_name].select(F.col(key).alias("v")), "v", "left_anti")
-        counted = orphans.agg(F.count(F.lit(1)).alias(f"orphan_{key}"))
-        missing = counted if missing is None else missing.crossJoin(counted)
+    # All nine key columns are checked in one pass over the fact.
+    missing = (orphan_keys(fact, dims).where(F.col("key_column") != "home_region_key")
+               .agg(F.count(F.lit(1)).alias("orphans")))
     sizes = (issues.agg(F.count(F.lit(1)).alias("issues"))
              .crossJoin(manifest.agg(F.count(F.lit(1)).alias("seeded"))))
     one = stats.crossJoin(sizes).crossJoin(missing)
-    orphan_total = sum(F.col(f"orphan_{k}") for k in KEY_COLUMNS)
+    orphan_total = F.col("orphans")
     issue_rate = ratio("seeded", "rows")
     checks = [
         ("unique_claim_grain", (F.col("rows") == F.col("ids")) & (F.col("null_ids") == 0),

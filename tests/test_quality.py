@@ -137,3 +137,18 @@ def test_inject_then_validate_and_repair_round_trips(spark, dims):
     assert len(types) == 12
     repaired = repair(corrupted, listed)
     assert repaired.exceptAll(clean).count() == 0 and clean.exceptAll(repaired).count() == 0
+
+
+def test_qa_checks_catch_orphans_amounts_and_repeats(spark, dims):
+    from decimal import Decimal
+
+    from claimscope.operators.publish import qa_dataset_checks
+
+    claims = fact(spark, [{"claim_id": "C1", "handler_key": 31}, {"claim_id": "C2", "claim_amount": Decimal("0.00")},
+                          {"claim_id": "C2"}])
+    listed = manifest(spark, [("SEED-000000001", 1, "C1", "region", "Missing Region", "High", "<blank>", "Gauteng", "r")])
+    issues = spark.createDataFrame([("DQ-00001", "C1")], "issue_id string, claim_id string")
+    got = {r.check_name: r.passed for r in qa_dataset_checks(claims, issues, listed, dims).collect()}
+    assert got == {"unique_claim_grain": False, "controlled_issue_rate": False, "issue_detection": True,
+                   "positive_amounts": False, "financial_reconciliation": True, "lifecycle_dates": True,
+                   "dimension_key_integrity": False}
