@@ -9,6 +9,7 @@ import os
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -28,6 +29,8 @@ def duck_connection(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(value):
     if value is None or value is pd.NA or value is pd.NaT:
         return None
+    if isinstance(value, np.ndarray):
+        return tuple(_norm(v) for v in value)
     if isinstance(value, float) and math.isnan(value):
         return None
     if isinstance(value, decimal.Decimal):
