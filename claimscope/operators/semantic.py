@@ -144,11 +144,34 @@ def summarize(claims: DataFrame, measures: list[str], by: list[str] | None = Non
     exprs = [v.alias(k) for k, v in parts.items()]
     grouped = rows.groupBy(*by).agg(*exprs) if by else rows.agg(*exprs)
     if needs_baseline:
-        baseline = rows.agg(*[parts[p].alias(f"_all_{p}") for p in
-                              ("Claims Per Handler", "SLA Compliance %", "Average Severity", "_quality")])
-        grouped = grouped.crossJoin(F.broadcast(baseline))
+        base_parts = ("Claims Per Handler", "SLA Compliance %", "Average Severity", "_quality")
+        if by:
+            baseline = rows.agg(*[parts[p].alias(f"_all_{p}") for p in base_parts])
+            grouped = grouped.crossJoin(F.broadcast(baseline))
+        else:
+            # Without grouping the baseline is the aggregate itself.
+            grouped = grouped.select("*", *[F.col(f"`{p}`").alias(f"_all_{p}") for p in base_parts])
         for name, part in HANDLER_INDEX_PARTS.items():
             grouped = grouped.withColumn(name, F.try_divide(F.col(f"`{part}`"), F.col(f"`_all_{part}`")))
         grouped = grouped.withColumn("Balanced Effectiveness Score", balanced_score(
             *[F.col(f"`{n}`") for n in HANDLER_INDEX_PARTS]))
     return grouped.select(*by, *[F.col(f"`{m}`").alias(m) for m in measures])
+
+
+def model_measures(claims: DataFrame, capacity: int = 10) -> DataFrame:
+    """Every aggregate measure of the model over all claims, as (measure, value) rows.
+
+    One aggregate over the claims, plus the severity quantiles from a distributed
+    exact sort (a portfolio-wide value map of amounts would not fit one task).
+    Handler indices over all claims compare the portfolio with itself and so are 1
+    whenever defined.
+    """
+    from claimscope.operators.measures import exact_quantiles
+
+    quantiles = ("Median Severity", "P90 Severity")
+    names = list(base_measures(capacity)) + list(HANDLER_INDEX_PARTS) + ["Balanced Effectiveness Score"]
+    wide = summarize(claims, [n for n in names if n not in quantiles], capacity=capacity)
+    severity = exact_quantiles(claims, "claim_amount", [0.5, 0.9], [], list(quantiles))
+    wide = wide.crossJoin(severity)
+    return wide.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("measure"), F.col(f"`{n}`").cast("double").alias("value")) for n in names])))

@@ -92,4 +92,5 @@ JOBS = {
     "stream_detect_defects": streams.stream_detect_defects,
     "stream_quarantine_split": streams.stream_quarantine_split,
     "stream_load_typed_claims": streams.stream_load_typed_claims,
+    "model_measures": reports.model_measures,
 }

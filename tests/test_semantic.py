@@ -80,3 +80,17 @@ def test_raw_csv_round_trip_keeps_padding(spark):
     cols = [c for c in raw.columns if c != "_raw_row_id"]
     nonempty = raw.select("_raw_row_id", *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in cols])
     assert nonempty.exceptAll(back).count() == 0
+
+
+def test_model_measures_agree_with_the_portfolio_kpis(spark, star):
+    fact, dims, claims = star
+    got = {r.measure: r.value for r in semantic.model_measures(claims).collect()}
+    want = portfolio.portfolio_kpis(fact, dims["dim_status"]).first()
+    assert got["Total Claims"] == want.total_claims
+    assert got["Median Severity"] == pytest.approx(want.median_severity)
+    assert got["P90 Severity"] == pytest.approx(want.p90_severity)
+    assert got["Average Open Age"] == pytest.approx(want.average_open_age)
+    assert got["Balanced Effectiveness Score"] == pytest.approx(1.0)
+    queue = [r for r in review.review_capacity_measures(fact).collect() if r.capacity == 10][0]
+    assert got["Claims Selected for Review"] == queue.claims_selected
+    assert got["Lift vs Random Review"] == pytest.approx(queue.lift_vs_random)
