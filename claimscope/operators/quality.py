@@ -146,13 +146,13 @@ def confirm_manifest(raw: DataFrame, manifest: DataFrame, vocab: Vocabulary,
     joined = joined.withColumn("_cells", cells).withColumn("_loss_date", F.col("_cell_loss_date"))
     tested = F.try_element_at(F.col("_cells"), F.col("column_name"))
     predicates = rule_predicates(tested, F.col("_loss_date"), vocab, as_of)
-    verdict = F.lit(False)
+    holds_rule = F.lit(False)
     for issue_type, holds in predicates.items():
-        verdict = F.when(F.col("issue_type") == issue_type, holds).otherwise(verdict)
-    verdict = F.when(F.col("issue_type") == "Duplicate Row",
-                     F.coalesce(F.col("_copies") > 1, F.lit(False))).otherwise(verdict)
+        holds_rule = F.when(F.col("issue_type") == issue_type, holds).otherwise(holds_rule)
+    holds_rule = F.when(F.col("issue_type") == "Duplicate Row",
+                     F.coalesce(F.col("_copies") > 1, F.lit(False))).otherwise(holds_rule)
     found = F.col("_raw_row_id").isNotNull()
-    return joined.select(*manifest.columns, (found & verdict).alias("confirmed"))
+    return joined.select(*manifest.columns, (found & holds_rule).alias("confirmed"))
 
 
 def issue_log(confirmed: DataFrame) -> DataFrame:
