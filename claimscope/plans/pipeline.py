@@ -106,7 +106,10 @@ class ClaimsRefresh:
         typed = self.spark.read.parquet(self.path("_typed_claims"))
         Q.assert_gate(Q.gate_report(typed, self.as_of))
         fact = PB.to_fact(typed).withColumn("loss_month", F.date_format("loss_date", "yyyy-MM"))
-        fact.write.partitionBy("loss_month").parquet(self.path("fact_claims"))
+        # Range-cluster by month (claim id splits a busy month over several tasks) so each
+        # task writes few month folders and the file count stays near the task count.
+        (fact.repartitionByRange(F.col("loss_month"), F.col("claim_id"))
+         .write.partitionBy("loss_month").parquet(self.path("fact_claims")))
         tables = {name: self.dims[name] for name in DIMENSIONS}
         tables["calendar_dimension"] = calendar_dimension(self.spark)
         # Small independent writes: submit them as concurrent Spark jobs.
