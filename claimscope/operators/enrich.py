@@ -52,7 +52,8 @@ def prior_claims_count(fact: DataFrame, cap: int = 6) -> DataFrame:
     claims sends at most ``cap + 1`` rows per map task. Every other claim gets
     ``cap``.
     """
-    claims = distinct_claims(fact).select("claim_id", "policy_id")
+    # Copies are identical rows, so the distinct (claim, policy) pairs are one row per claim.
+    claims = fact.select("claim_id", "policy_id").distinct()
     by_policy = Window.partitionBy("policy_id").orderBy("claim_id")
     leading = (claims.withColumn("_rn", F.row_number().over(by_policy))
                .where(F.col("_rn") <= cap + 1).select("claim_id", "_rn"))
