@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimscope.functions.parse import parse_by_name, parse_int
 from claimscope.functions.text import normalize_text, trim_ws
-from claimscope.operators.dedupe import first_per_claim
+from claimscope.operators.dedupe import distinct_claims, first_per_claim
 from claimscope.schemas import BLANK_SENTINEL, RAW_COLUMNS
 
 LABEL_COLUMNS = ("region", "channel", "claim_type", "claim_status")
@@ -161,7 +161,7 @@ def stage_clean(fact: DataFrame) -> DataFrame:
     dates, then one row per claim, with the reporting delay recomputed."""
     kept = fact.where((F.col("claim_amount") > 0) & (F.col("total_incurred") >= 0)
                       & (F.col("report_date") >= F.col("loss_date")))
-    return kept.dropDuplicates(["claim_id"]).select(
+    return distinct_claims(kept).select(
         "claim_id", "policy_id", "loss_date", "report_date", "claim_amount", "paid_amount",
         "reserve_amount", "total_incurred",
         F.datediff("report_date", "loss_date").cast("int").alias("reporting_delay_check"))

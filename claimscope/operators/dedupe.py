@@ -13,8 +13,20 @@ from pyspark.sql import functions as F
 
 
 def distinct_claims(fact: DataFrame, key: str = "claim_id") -> DataFrame:
-    """One row per claim of a fact whose rows equal in ``key`` are copies."""
-    return fact.dropDuplicates([key])
+    """One row per claim of a fact whose rows equal in ``key`` are copies.
+
+    Written as the aggregate it is (any row per key, since copies are equal), so
+    columns a caller does not use are pruned from it.
+    """
+    return one_row_per(fact, [key])
+
+
+def one_row_per(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per distinct ``keys`` value, other columns taken from any row of the group."""
+    rest = [c for c in df.columns if c not in keys]
+    return (df.groupBy(*[F.col(f"`{k}`") for k in keys])
+            .agg(*[F.first(F.col(f"`{c}`")).alias(c) for c in rest])
+            .select(*[F.col(f"`{c}`") for c in df.columns]))
 
 
 def first_per_claim(raw: DataFrame, key: str = "claim_id", order: str = "_raw_row_id") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.operators.dedupe import distinct_claims
+from claimscope.operators.dedupe import distinct_claims, one_row_per
 from claimscope.operators.measures import attach
 from claimscope.sources.calendar import month_spine
 
@@ -50,5 +50,5 @@ def slicer_values(spark: SparkSession, dim_product: DataFrame, dim_region: DataF
                                 F.col("region_key").cast("int").alias("sort_order"))
     bands = dim_risk.select(F.lit("risk_band").alias("slicer"), F.col("risk_band").alias("member"),
                             F.col("risk_order").cast("int").alias("sort_order"))
-    return months.unionByName(products).unionByName(regions).unionByName(bands).dropDuplicates(
-        ["slicer", "member"]).orderBy("slicer", "sort_order", "member")
+    choices = months.unionByName(products).unionByName(regions).unionByName(bands)
+    return one_row_per(choices, ["slicer", "member"]).orderBy("slicer", "sort_order", "member")
