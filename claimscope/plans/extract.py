@@ -12,7 +12,7 @@ from claimscope.session import work_dir
 from claimscope.sources.tables import read_dimensions, read_fact, read_manifest, read_raw, read_table
 
 
-def _vocab(spark, root) -> Q.Vocabulary:
+def vocabulary(spark, root) -> Q.Vocabulary:
     return Q.Vocabulary.from_dimensions(read_table(spark, root, "dim_region"),
                                         read_table(spark, root, "dim_status"),
                                         read_table(spark, root, "dim_claim_type"))
@@ -71,13 +71,13 @@ def trim_text_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detect_defects(spark: SparkSession, root: str) -> DataFrame:
-    return Q.detect_defects(read_raw(spark, root), _vocab(spark, root))
+    return Q.detect_defects(read_raw(spark, root), vocabulary(spark, root))
 
 
 def quarantine_split(spark: SparkSession, root: str) -> DataFrame:
     """Mark every raw row ACCEPT or QUARANTINE; the two sets are written as separate
     tables (one folder per outcome) and read back together."""
-    ruled = Q.quarantine_rules(read_raw(spark, root), _vocab(spark, root))
+    ruled = Q.quarantine_rules(read_raw(spark, root), vocabulary(spark, root))
     out = f"{work_dir(spark, 'quarantine')}/routed"
     ruled.write.partitionBy("validation_outcome").parquet(out)
     return spark.read.schema(ruled.schema).parquet(out).select(*ruled.columns)

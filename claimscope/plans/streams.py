@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimscope.plans.extract import _vocab
+from claimscope.plans.extract import vocabulary
 from claimscope.session import work_dir
 from claimscope.streaming import streams as S
 
@@ -23,7 +23,7 @@ def stream_load_typed_claims(spark: SparkSession, root: str) -> DataFrame:
 def stream_quarantine_split(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream-quarantine")
     source = S.raw_stream(spark, root, RAW_FILES, max_files_per_trigger=1)
-    S.run(S.quarantine_stream(source, _vocab(spark, root), f"{base}/accepted", f"{base}/quarantined",
+    S.run(S.quarantine_stream(source, vocabulary(spark, root), f"{base}/accepted", f"{base}/quarantined",
                               f"{base}/_checkpoint"))
     accepted = S.read_routed_table(spark, f"{base}/accepted")
     quarantined = S.read_routed_table(spark, f"{base}/quarantined")
@@ -33,5 +33,5 @@ def stream_quarantine_split(spark: SparkSession, root: str) -> DataFrame:
 def stream_detect_defects(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream-defects")
     source = S.raw_stream(spark, root, RAW_FILES, max_files_per_trigger=1)
-    S.run(S.defects_stream(source, _vocab(spark, root), f"{base}/issues", f"{base}/_checkpoint"))
+    S.run(S.defects_stream(source, vocabulary(spark, root), f"{base}/issues", f"{base}/_checkpoint"))
     return spark.read.schema(S.ISSUE_SCHEMA).parquet(f"{base}/issues")
