@@ -44,7 +44,7 @@ def monthly_performance(fact: DataFrame) -> DataFrame:
         F.lag("total_incurred", 12).over(order).alias("incurred_prior_year"),
         F.sum("claims").over(trailing).cast("bigint").alias("rolling_12m_claims"),
         F.sum("total_incurred").over(trailing).cast("decimal(28,2)").alias("rolling_12m_incurred"),
-    )
+    ).orderBy("loss_year", "loss_month")
 
 
 def exposure_share(fact: DataFrame, dim_claim_type: DataFrame) -> DataFrame:
@@ -55,8 +55,6 @@ def exposure_share(fact: DataFrame, dim_claim_type: DataFrame) -> DataFrame:
     total = Window.partitionBy()
     shared = per_type.withColumn(
         "exposure_share", ratio(F.col("total_incurred"), F.sum("total_incurred").over(total)))
-    shared = shared.withColumn("exposure_share", F.when(F.col("exposure_share").isNotNull(),
-                                                        F.col("exposure_share")))
     return mark_first(shared, "is_leader", F.col("total_incurred").desc_nulls_last(),
                       F.col("claim_type").asc_nulls_last()).select(
         "claim_type", "claims", "total_incurred", "exposure_share", "is_leader")
