@@ -191,3 +191,23 @@ def new_run(spark: SparkSession, root: str, name: str) -> ClaimsRefresh:
     """A refresh writing into a new run folder under the shared checkpoint root."""
     base = work_dir(spark, name)
     return ClaimsRefresh(spark, root, f"{base}/run-{uuid.uuid4().hex[:12]}")
+
+
+def published_run(spark: SparkSession, base_dir: str) -> str | None:
+    """The folder of the latest published run under ``base_dir``, or None."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    markers = jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/_published")
+    fs = markers.getFileSystem(conf)
+    if not fs.exists(markers):
+        return None
+    names = sorted(s.getPath().getName() for s in fs.listStatus(markers)
+                   if not s.getPath().getName().startswith((".", "_")))
+    if not names:
+        return None
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(markers, names[-1]))
+    try:
+        run_name = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return f"{base_dir.rstrip('/')}/{run_name}"
