@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.llm.components import connected
-from claimscope.llm.words import hashed_words, mix, shingled
+from claimscope.llm.words import hashed_words, mix, row_slices, shingled
 from claimscope.session import saved
 
 SHINGLE = 5
@@ -34,7 +34,6 @@ HASHES, BAND, BATCH = 128, 4, 32
 MISS = 1e-3
 TILE = 1024
 MAX_BROADCAST_IDS = 1_000_000
-_ROWS = 1_000
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -64,8 +63,8 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document: set size, two sums that identify the set, band keys and low bytes of the MinHash values."""
     for whole in batches:
-        for at in range(0, len(whole), _ROWS):
-            batch = whole.slice(at, _ROWS)
+        for at, end in row_slices(whole["text"]):
+            batch = whole.slice(at, end - at)
             sets = shingle_sets(batch["text"])
             sizes = np.array([len(s) for s in sets])
             full = np.flatnonzero(sizes)
@@ -195,9 +194,11 @@ def _links(texts: DataFrame, heads: DataFrame) -> DataFrame:
         ids = F.broadcast(ids)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())], ["id", "set"])
+        for whole in batches:
+            for at, end in row_slices(whole["text"]):
+                batch = whole.slice(at, end - at)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())], ["id", "set"])
 
     full = saved(texts.withColumnRenamed("doc_id", "id").join(ids, "id").mapInArrow(sets, "id long, set binary")
                  .dropDuplicates(["id"]), "shingle-sets")

@@ -7,11 +7,13 @@ as an empty one. Hashes are equal for equal words in every process and run.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_WINDOW = 4_000_000
+_WINDOW = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -59,6 +61,16 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), starts
 
 
+def row_slices(texts: pa.Array, size: int = 4_000_000) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose texts have at most ``size`` bytes together, or one row."""
+    _, rows = text_buffers(texts)
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(rows, rows[at] + size, side="right")) - 1)
+        yield at, min(end, len(texts))
+        at = end
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, bounds): the words of row i are ``hashes[bounds[i]:bounds[i + 1]]``."""
     data, rows = text_buffers(texts)
