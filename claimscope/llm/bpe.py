@@ -27,7 +27,8 @@ from claimscope.llm.chunks import Memo, chunks
 
 #: The split pattern of the rank files' tokenizer family
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 250_000
+MAX_STATES = 200_000
+_ROWS = 500
 _DECODE_BLOCK = 65_536
 
 
@@ -43,51 +44,69 @@ class Transducer:
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.starts = {token[:k] for token in ranks for k in range(1, len(token))}
-        self.pairs: dict[tuple[int | None, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self._reset()
 
     def _reset(self) -> None:
-        # a place is (bytes since it, the token before it, tokens not yet emitted)
-        self.states: list[tuple] = [((b"", None, ()),)]
+        # the longest open token start, then for each place: bytes since it, the
+        # token before it (-1: none), how many tokens are not yet emitted, and these
+        self.states: list[tuple] = [(b"", 0, -1, 0)]
         self.numbers = {self.states[0]: 0}
         self.arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
 
+    def _places(self, state: int) -> Iterator[tuple[bytes, int, tuple[int, ...]]]:
+        suffix, *flat = self.states[state]
+        at = 0
+        while at < len(flat):
+            length, before, pending = flat[at:at + 3]
+            at += 3 + pending
+            yield suffix[len(suffix) - length:], before, tuple(flat[at - pending:at])
+
     def merge(self, piece: bytes) -> list[int]:
         """Plain BPE: join the neighbours of lowest rank, the leftmost first, until none are left."""
-        parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 60), i) for i in range(len(parts) - 1))
-            if rank == 1 << 60:
-                break
+        parts, never, rank_of = [piece[i:i + 1] for i in range(len(piece))], 1 << 60, self.ranks.get
+        ranks = [rank_of(a + b, never) for a, b in zip(parts, parts[1:])]
+        while ranks and (rank := min(ranks)) < never:
+            at = ranks.index(rank)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of(parts[at - 1] + parts[at], never)
+            if at < len(ranks):
+                ranks[at] = rank_of(parts[at] + parts[at + 1], never)
         return [self.ranks[p] for p in parts]
 
-    def _fits(self, before: int | None, token: int) -> bool:
-        known = self.pairs.get((before, token))
+    def _fits(self, before: int, token: int) -> bool:
+        known = self.pairs.get(before << 32 | token)
         if known is None:
-            head = b"" if before is None else self.bytes_of[before]
-            expected = [token] if before is None else [before, token]
-            known = self.pairs[before, token] = self.merge(head + self.bytes_of[token]) == expected
+            head = b"" if before < 0 else self.bytes_of[before]
+            expected = [token] if before < 0 else [before, token]
+            known = self.pairs[before << 32 | token] = self.merge(head + self.bytes_of[token]) == expected
         return known
 
     def _advance(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The arc for one byte: the next state and the tokens that are now certain."""
-        if len(self.pairs) > 4 * MAX_STATES:
+        if len(self.pairs) > 2 * MAX_STATES:
             self.pairs.clear()
-        places, here = [], None
-        for since, before, pending in self.states[state]:
-            read = since + bytes((byte,))
-            token = self.ranks.get(read)
-            if here is None and token is not None and self._fits(before, token):
-                here = (b"", token, (*pending, token))
+        places, here, last = [], None, bytes((byte,))
+        for since, before, pending in self._places(state):
+            read = since + last
+            if here is None:
+                token = self.ranks.get(read)
+                if token is not None and self._fits(before, token):
+                    here = (b"", token, (*pending, token))
             if read in self.starts:
                 places.append((read, before, pending))
         places.append(here)
         certain = 0
-        shortest = min(len(p[2]) for p in places)
-        while certain < shortest and len({p[2][certain] for p in places}) == 1:
+        for tokens in zip(*[p[2] for p in places]):
+            if tokens.count(tokens[0]) < len(tokens):
+                break
             certain += 1
-        following = tuple((since, before, pending[certain:]) for since, before, pending in places)
+        flat = [places[0][0]]
+        for since, before, pending in places:
+            flat += (len(since), before, len(pending) - certain, *pending[certain:])
+        following = tuple(flat)
         number = self.numbers.get(following)
         if number is None:
             number = self.numbers[following] = len(self.states)
@@ -107,7 +126,8 @@ class Transducer:
             state = arc[0]
             if arc[1]:
                 out += arc[1]
-        return out + list(self.states[state][-1][2])
+        *_, (_, _, rest) = self._places(state)
+        return out + list(rest)
 
 
 class Codec:
@@ -167,7 +187,7 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool = False)
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = Codec(shared.value)
-        for batch in batches:
+        for batch in (whole.iloc[at:at + _ROWS] for whole in batches for at in range(0, len(whole), _ROWS)):
             rows = []
             for text in batch["text"]:
                 decimal = codec.encode_decimal(text or "")
@@ -175,7 +195,7 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool = False)
                 decoded = hashlib.sha256()
                 for part in codec.decode_stream(ids[i:i + _DECODE_BLOCK] for i in range(0, len(ids), _DECODE_BLOCK)):
                     decoded.update(part.encode())
-                rows.append((len(ids), hashlib.sha256(decimal.encode()).hexdigest(), decoded.hexdigest(), *([ids] if keep_ids else [])))
+                rows.append((len(ids), hashlib.sha256(decimal.encode()).hexdigest(), decoded.hexdigest(), *([ids.astype(np.int32)] if keep_ids else [])))
             out = pd.DataFrame(rows, columns=columns)
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out

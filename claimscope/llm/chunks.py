@@ -21,7 +21,7 @@ def chunks(text: str) -> list[str]:
 class Memo(dict):
     """Results by chunk, at most ``limit`` of them; when full it starts afresh."""
 
-    def __init__(self, make: Callable, limit: int = 300_000):
+    def __init__(self, make: Callable, limit: int = 400_000):
         super().__init__()
         self.make, self.limit = make, limit
 
