@@ -16,6 +16,7 @@ import base64
 import codecs
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -173,9 +174,17 @@ class Codec:
         yield utf8.decode(b"", final=True)
 
 
-def round_trip(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool = False) -> DataFrame:
+@lru_cache(maxsize=1)
+def _codec(rank_file: str) -> Codec:
+    """One codec per process: later tasks find the states and chunks of earlier ones."""
+    return Codec(parse_ranks(rank_file))
+
+
+def round_trip(docs: DataFrame, rank_file: str, keep_ids: bool = False) -> DataFrame:
     """Encode every whole text, decode the ids again and return digests of both.
 
+    ``rank_file`` is the content of a file of ranks.
+
     Takes (doc_id, text) and returns doc_id, n_tokens, ids_sha256 (of the decimal
     ids with single spaces between them) and decoded_sha256 (of the decoded text);
     with ``keep_ids`` also the ids.
@@ -183,10 +192,10 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool = False)
     A null or empty text has no tokens. Rows are independent: repeated rows give
     repeated results. Other columns are ignored. An empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(rank_file)
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = Codec(shared.value)
+        codec = _codec(shared.value)
         for batch in (whole.iloc[at:at + _ROWS] for whole in batches for at in range(0, len(whole), _ROWS)):
             rows = []
             for text in batch["text"]:

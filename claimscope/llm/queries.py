@@ -44,8 +44,7 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """All documents through the byte-level BPE transducer and back."""
-    ranks = bpe.parse_ranks(_tokenizer_file("byte_bpe_50k.tiktoken"))
-    return bpe.round_trip(read_table(spark, root, "documents"), ranks)
+    return bpe.round_trip(read_table(spark, root, "documents"), _tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

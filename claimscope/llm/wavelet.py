@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from claimscope.llm.chunks import chunks
 from claimscope.session import work_dir
 
 SHARD_TOKENS = 1 << 21
-MEMO_CHUNKS = 300_000
+MEMO_CHUNKS = 1_000_000
 _BLOCK = 512
 _HEADER = np.dtype([("n", "<u8"), ("planes", "<u8")])
 
@@ -165,6 +166,12 @@ class _Encoder:
         return [b"".join([first.tobytes(), *map(self.memo.__getitem__, p[1:])]) for first, p in zip(firsts, parts)]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> _Encoder:
+    """One encoder per process: later tasks find the chunks of earlier ones."""
+    return _Encoder(definition)
+
+
 def write_tokens(docs: DataFrame, definition: str, end_id: int, path: str) -> None:
     """Encode whole texts and write them to ``path`` in ascending doc_id order.
 
@@ -177,7 +184,7 @@ def write_tokens(docs: DataFrame, definition: str, end_id: int, path: str) -> No
     end = np.uint32(end_id).tobytes()
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, before = _Encoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, before = _encoder(shared.value), TaskContext.get().partitionId(), 0
         ids, counts, data = [], [], []
 
         def shard() -> pd.DataFrame:
