@@ -9,11 +9,11 @@ from pyspark.sql import types as T
 from claimscope.schemas import (DATE_COLUMNS, INT_COLUMNS, KEY_COLUMNS, MONEY_COLUMNS,
                                 MONEY_TYPE, SCORE_TYPE, typed_raw_type)
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,2})?$"
-INTEGER = r"^-?[0-9]+$"
-WHOLE_DECIMAL = r"^-?[0-9]+\.0*$"
-ANY_NUMBER = r"^-?[0-9]+(\.[0-9]*)?([eE][-+]?[0-9]+)?$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
+INTEGER = r"^-?[0-9]+\z"
+WHOLE_DECIMAL = r"^-?[0-9]+\.0*\z"
+ANY_NUMBER = r"^-?[0-9]+(\.[0-9]*)?([eE][-+]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:

@@ -21,9 +21,9 @@ TYPE_OVERRIDES = {
     "fraud_risk_score": "double", "risk_rank_percentile": "double", "settlement_days": "double",
 }
 
-INTEGER_TEXT = r"^[-+]?[0-9]+$"
-NUMBER_TEXT = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
-BOOLEAN_TEXT = r"^(?i)(true|false)$"
+INTEGER_TEXT = r"^[-+]?[0-9]+\z"
+NUMBER_TEXT = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
+BOOLEAN_TEXT = r"^(?i)(true|false)\z"
 
 
 def infer_column_types(df: DataFrame, overrides: dict | None = None) -> DataFrame:

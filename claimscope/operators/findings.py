@@ -30,11 +30,11 @@ def _finding(spark: SparkSession, order: int, title: str, source: DataFrame, obs
              evidence: Column, implication: str, action: str, missing: str) -> DataFrame:
     """One finding row from a source of at most one row; a fallback text when empty."""
     base = spark.range(1).select(F.lit(1).alias("_k"))
-    joined = base.join(source.withColumn("_k", F.lit(1)), "_k", "left")
+    joined = base.join(source.withColumns({"_k": F.lit(1), "_found": F.lit(True)}), "_k", "left")
     return joined.select(
         F.lit(order).alias("finding_order"), F.lit(title).alias("title"),
-        F.coalesce(observation, F.lit(missing)).alias("observation"),
-        F.coalesce(evidence, F.lit("")).alias("evidence"),
+        F.coalesce(F.when(F.col("_found"), observation), F.lit(missing)).alias("observation"),
+        F.coalesce(F.when(F.col("_found"), evidence), F.lit("")).alias("evidence"),
         F.lit(implication).alias("implication"), F.lit(action).alias("action"))
 
 
@@ -121,7 +121,7 @@ RECONCILED_METRICS = ("claims", "open_claims", "settled_claims", "total_paid", "
 def reconcile_metrics(published: DataFrame, fact: DataFrame, dim_status: DataFrame) -> DataFrame:
     """Per headline metric: expected (published), actual (recomputed), tolerance and pass.
 
-    The tolerance is max(0.02, |expected| x 1e-9).
+    The tolerance is max(0.02, |expected| x 1e-9). A metric that is null on both sides passes.
     """
     kpis = P.portfolio_kpis(fact, dim_status).select(
         F.col("total_claims").alias("claims"), "open_claims", "settled_claims", "total_paid",
@@ -137,4 +137,4 @@ def reconcile_metrics(published: DataFrame, fact: DataFrame, dim_status: DataFra
     difference = F.abs(F.col("actual") - F.col("expected"))
     return both.select("metric", "expected", "actual", tolerance.alias("tolerance"),
                        difference.alias("difference"),
-                       F.coalesce(difference <= tolerance, F.lit(False)).alias("passed"))
+                       F.coalesce(difference <= tolerance, F.col("expected").isNull() & F.col("actual").isNull()).alias("passed"))

@@ -235,11 +235,12 @@ def incurred_rollup(fact: DataFrame, dim_product: DataFrame, dim_claim_type: Dat
     subtotals and a grand total, each recomputed from its own claims."""
     claims = attach(attach(distinct_claims(fact), dim_product, "product_key", ["product"]),
                     dim_claim_type, "claim_type_key", ["claim_type"])
-    rolled = claims.rollup("product", "claim_type").agg(
-        F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("claims"),
-        money_sum("total_incurred").alias("total_incurred"),
-        mean("claim_amount").alias("average_severity"))
+    measures = [F.count(F.lit(1)).alias("claims"), money_sum("total_incurred").alias("total_incurred"),
+                mean("claim_amount").alias("average_severity")]
+    rolled = claims.rollup("product", "claim_type").agg(F.grouping_id().cast("int").alias("_gid"), *measures).where("_gid < 3")
+    # An aggregate without keys keeps the grand total of an empty fact.
+    no_label = F.lit(None).cast("string")
+    rolled = rolled.unionByName(claims.agg(no_label.alias("product"), no_label.alias("claim_type"), F.lit(3).alias("_gid"), *measures))
     level = (F.when(F.col("_gid") == 0, "detail").when(F.col("_gid") == 1, "product")
              .otherwise("total"))
     return rolled.select(level.alias("level"), "product", "claim_type", "claims",

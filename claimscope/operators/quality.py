@@ -115,9 +115,10 @@ def row_defects(raw: DataFrame, vocab: Vocabulary, as_of: _dt.date = AS_OF) -> D
 
 def duplicate_defects(raw: DataFrame) -> DataFrame:
     """Duplicate Row for every copy whose claim id also occurs on a lower raw row."""
-    first = raw.groupBy("claim_id").agg(F.min("_raw_row_id").alias("_first"))
-    return (raw.select("_raw_row_id", "claim_id").join(first, "claim_id")
-            .where(F.col("_raw_row_id") > F.col("_first"))
+    # An anti-join on the unique row number spreads a claim id however many rows it has.
+    first = raw.where("claim_id is not null").groupBy("claim_id").agg(F.min("_raw_row_id").alias("_raw_row_id"))
+    return (raw.where("claim_id is not null").select("_raw_row_id", "claim_id")
+            .join(first.select("_raw_row_id"), "_raw_row_id", "left_anti")
             .select("_raw_row_id", "claim_id", F.lit("Duplicate Row").alias("issue_type"),
                     F.col("claim_id").alias("value")))
 
@@ -131,12 +132,14 @@ def confirm_manifest(raw: DataFrame, manifest: DataFrame, vocab: Vocabulary,
                      as_of: _dt.date = AS_OF) -> DataFrame:
     """Every manifest row with ``confirmed``: its raw row exists and its predicate holds.
 
-    The tested cell is the column the manifest names; Duplicate Row holds when the
-    row's claim id occurs on more than one raw row.
+    The tested cell is the column the manifest names, and an entry that names no raw
+    column is not confirmed. Duplicate Row holds when the row's claim id occurs on
+    more than one raw row.
     """
     copies = raw.groupBy("claim_id").agg(F.count(F.lit(1)).alias("_copies"))
-    # The manifest names at most every raw column; carry only the cells it tests.
-    named = {r[0] for r in manifest.select("column_name").distinct().limit(len(raw.columns) + 1).collect()}
+    # Carry only the cells that the manifest tests: at most one name per raw column comes back.
+    is_column = F.coalesce(F.col("column_name").isin(*raw.columns), F.lit(False))
+    named = {r[0] for r in manifest.where(is_column).select("column_name").distinct().collect()}
     raw_cols = [c for c in raw.columns if c != "_raw_row_id" and (c in named or c in ("claim_id", "loss_date"))]
     rows = raw.select(F.col("_raw_row_id"), *[F.col(c).cast("string").alias(f"_cell_{c}") for c in raw_cols])
     # Only listed rows are joined and carry their cells; the cell map is built after the join.
@@ -152,7 +155,7 @@ def confirm_manifest(raw: DataFrame, manifest: DataFrame, vocab: Vocabulary,
     holds_rule = F.when(F.col("issue_type") == "Duplicate Row",
                      F.coalesce(F.col("_copies") > 1, F.lit(False))).otherwise(holds_rule)
     found = F.col("_raw_row_id").isNotNull()
-    return joined.select(*manifest.columns, (found & holds_rule).alias("confirmed"))
+    return joined.select(*manifest.columns, (found & is_column & holds_rule).alias("confirmed"))
 
 
 def issue_log(confirmed: DataFrame) -> DataFrame:
@@ -350,10 +353,10 @@ def data_quality_measures(issues: DataFrame, raw: DataFrame) -> DataFrame:
     Counts follow the slice; the rate measures always use all issues and all raw
     rows, as a slice on issue type must not change them.
     """
-    per_slice = issues.rollup("issue_type").agg(
-        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("detected_issues"),
-        F.count_distinct("claim_id").alias("invalid_rows"))
-    per_slice = per_slice.where((F.col("_gid") == 1) | F.col("issue_type").isNotNull())
+    counts = [F.count(F.lit(1)).alias("detected_issues"), F.count_distinct("claim_id").alias("invalid_rows")]
+    per_slice = issues.where("issue_type is not null").groupBy("issue_type").agg(*counts)
+    # An aggregate without keys has its row even when there are no issues.
+    per_slice = per_slice.unionByName(issues.agg(F.lit(None).cast("string").alias("issue_type"), *counts))
 
     def n(*types):
         return F.count_if(F.col("issue_type").isin(*types))
@@ -369,7 +372,7 @@ def data_quality_measures(issues: DataFrame, raw: DataFrame) -> DataFrame:
         return F.try_divide(a.cast("double"), b.cast("double"))
 
     return both.select(
-        F.when(F.col("_gid") == 0, F.col("issue_type")).alias("issue_type"),
+        "issue_type",
         F.col("detected_issues").cast("bigint"), F.col("invalid_rows").cast("bigint"),
         F.col("raw_rows").cast("bigint"),
         ratio_(F.col("_dup"), F.col("raw_rows")).alias("duplicate_rate"),

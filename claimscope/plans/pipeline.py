@@ -77,7 +77,8 @@ class ClaimsRefresh:
         missed = summary.select(F.size("missed_seed_ids").alias("n"),
                                 F.slice("missed_seed_ids", 1, 50).alias("sample")).first()
         if missed.n:
-            raise ValidationError(f"{missed.n} listed defects not confirmed, e.g. {', '.join(missed.sample)}")
+            raise ValidationError(f"{missed.n} listed defects not confirmed, e.g. {', '.join(missed.sample)}; "
+                                  f"all are listed in {self.path('validation_summary')}")
         return issues
 
     def validation_summary(self) -> DataFrame:

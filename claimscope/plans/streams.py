@@ -1,28 +1,29 @@
 """Streaming jobs over the raw extract: each runs to the end of the available files,
-keeps its progress in a checkpoint under the shared work folder, and returns the
-table it appended to."""
+keeps its progress and its table in one folder per source under the shared checkpoint
+root, and returns that table. A later call goes on with files that are new since."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimscope.plans.extract import vocabulary
-from claimscope.session import work_dir
+from claimscope.session import progress_dir
 from claimscope.streaming import streams as S
 
-RAW_FILES = "claims_raw.parquet"
+#: A pattern, because only then Spark streams from a table that is a single file as well as from a folder
+RAW_TABLE = "claims_raw.parque[t]"
 
 
 def stream_load_typed_claims(spark: SparkSession, root: str) -> DataFrame:
-    base = work_dir(spark, "stream-typed")
-    source = S.raw_stream(spark, root, RAW_FILES, max_files_per_trigger=1)
+    base = progress_dir(spark, "stream-typed", root)
+    source = S.raw_stream(spark, f"{root}/{RAW_TABLE}", "*")
     S.run(S.load_typed_stream(source, f"{base}/typed_claims", f"{base}/_checkpoint"))
     return S.read_typed_table(spark, f"{base}/typed_claims")
 
 
 def stream_quarantine_split(spark: SparkSession, root: str) -> DataFrame:
-    base = work_dir(spark, "stream-quarantine")
-    source = S.raw_stream(spark, root, RAW_FILES, max_files_per_trigger=1)
+    base = progress_dir(spark, "stream-quarantine", root)
+    source = S.raw_stream(spark, f"{root}/{RAW_TABLE}", "*")
     S.run(S.quarantine_stream(source, vocabulary(spark, root), f"{base}/accepted", f"{base}/quarantined",
                               f"{base}/_checkpoint"))
     accepted = S.read_routed_table(spark, f"{base}/accepted")
@@ -31,7 +32,7 @@ def stream_quarantine_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_detect_defects(spark: SparkSession, root: str) -> DataFrame:
-    base = work_dir(spark, "stream-defects")
-    source = S.raw_stream(spark, root, RAW_FILES, max_files_per_trigger=1)
+    base = progress_dir(spark, "stream-defects", root)
+    source = S.raw_stream(spark, f"{root}/{RAW_TABLE}", "*")
     S.run(S.defects_stream(source, vocabulary(spark, root), f"{base}/issues", f"{base}/_checkpoint"))
     return spark.read.schema(S.ISSUE_SCHEMA).parquet(f"{base}/issues")

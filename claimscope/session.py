@@ -8,6 +8,7 @@ folder so that tests and single-machine runs still work.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "claimscope",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Return a SparkSession tuned for these jobs.
 
     AQE stays on so that shuffle partitions coalesce at small scale and skewed
@@ -23,7 +24,6 @@ def build_session(master: str = "local[*]", app_name: str = "claimscope",
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -33,6 +33,8 @@ def build_session(master: str = "local[*]", app_name: str = "claimscope",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ansi.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -75,6 +77,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def progress_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The same folder on every call for one job over one source, so that a stopped stream resumes."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the shared checkpoint root and read back.
 
