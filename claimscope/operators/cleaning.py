@@ -170,3 +170,24 @@ def stage_clean(fact: DataFrame) -> DataFrame:
 def raw_in_order(raw: DataFrame) -> DataFrame:
     """The raw columns in extract order."""
     return raw.select(*[F.col(c) for c in RAW_COLUMNS])
+
+
+def resolution_log(raw: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Every change that the manifest makes to the extract, with the cell before and after.
+
+    One row per removed raw row, and one per corrected cell of the rows that stay.
+    The entry with the highest seed id describes the change. Entries for raw rows
+    that do not exist are left out.
+    """
+    def latest(entries: DataFrame, *keys: str) -> DataFrame:
+        fields = [c for c in ("column_name", "issue_type", "severity", "resolution", "corrected_value") if c not in keys]
+        return entries.groupBy(*keys).agg(F.max(F.struct("seed_id", *fields)).alias("_e")).select(*keys, "_e.*")
+
+    is_copy = F.col("issue_type") == DUPLICATE_ROW
+    removed = latest(manifest.where(is_copy), "raw_row_id").withColumn("corrected_value", F.lit(BLANK_SENTINEL))
+    corrected = latest(manifest.where(~is_copy), "raw_row_id", "column_name").join(removed, "raw_row_id", "left_anti")
+    changes = removed.withColumn("action", F.lit("remove")).unionByName(corrected.withColumn("action", F.lit("correct")))
+    before = F.coalesce(*[F.when(F.col("column_name") == c, F.col(f"r.`{c}`").cast("string")) for c in raw.columns])
+    return changes.join(raw.alias("r"), F.col("raw_row_id") == F.col("r._raw_row_id")).select(
+        "raw_row_id", "column_name", "action", "seed_id", F.col("r.claim_id").alias("claim_id"), "issue_type", "severity",
+        before.alias("value_before"), F.nullif("corrected_value", F.lit(BLANK_SENTINEL)).alias("value_after"), "resolution")

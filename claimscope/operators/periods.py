@@ -137,3 +137,54 @@ def claims_by_date_role(fact: DataFrame, spark: SparkSession, role: str = "repor
     claims = distinct_claims(fact).select("claim_id", F.col(role).alias("role_date"))
     return claims.join(F.broadcast(calendar), "role_date", "left").select(
         "claim_id", "role_date", "year", "quarter", "year_month", "week", "day_name")
+
+
+def period_measures_by_attribute(fact: DataFrame, dim_product: DataFrame, dim_region: DataFrame, dim_risk: DataFrame,
+                                 start: _dt.date = CALENDAR_START, end: _dt.date = CALENDAR_END) -> DataFrame:
+    """To-date, prior-year and rolling measures per month for every product, region and risk band.
+
+    Claims are added up once per combination of labels and month. Every member
+    then gets all months of the calendar, so windows over rows follow the calendar.
+    """
+    claims = distinct_claims(fact)
+    for dim, key, label in ((dim_product, "product_key", "product"), (dim_region, "region_key", "region"),
+                            (dim_risk, "risk_key", "risk_band")):
+        claims = attach(claims, dim, key, [label])
+    attributes = ("product", "region", "risk_band")
+    cells = claims.groupBy(F.trunc("loss_date", "month").alias("month"), *attributes).agg(
+        F.count(F.lit(1)).alias("claims"), F.sum("total_incurred").cast(MONEY_SUM).alias("incurred"),
+        F.sum("claim_amount").cast(MONEY_SUM).alias("amount"), F.count("claim_amount").alias("amounts"),
+        F.sum("sla_met_flag").alias("sla_met"))
+    sums = ("claims", "incurred", "amount", "amounts", "sla_met")
+    totals = cells.select("month", *sums, F.inline(F.array(*[
+        F.struct(F.lit(a).alias("attribute"), F.col(a).alias("member")) for a in attributes])))
+    calendar = F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 month"))).alias("month")
+    empty = totals.select("attribute", "member").distinct().select(
+        "attribute", "member", calendar, *[F.lit(0).cast(totals.schema[c].dataType).alias(c) for c in sums])
+    months = (totals.where(F.col("month").between(F.lit(start), F.lit(end))).unionByName(empty)
+              .groupBy("attribute", "member", "month").agg(*[F.sum(c).alias(c) for c in sums])
+              .select("*", ratio("amount", "amounts").alias("severity"), ratio("sla_met", "claims").alias("sla")))
+    series = Window.partitionBy("attribute", "member").orderBy("month")
+
+    def to_date(column, period):
+        within = Window.partitionBy("attribute", "member", F.trunc("month", period)).orderBy("month")
+        return F.sum(column).over(within.rowsBetween(Window.unboundedPreceding, 0))
+
+    known = months.select(
+        "*", *[F.lag(c, 12).over(series).alias(f"{c}_py") for c in ("claims", "incurred", "severity", "sla")],
+        to_date("claims", "quarter").alias("claims_qtd"), to_date("claims", "year").alias("claims_ytd"),
+        to_date("incurred", "year").cast(MONEY_SUM).alias("incurred_ytd"),
+        F.sum("claims").over(series.rowsBetween(-11, 0)).alias("rolling_12m_claims"),
+        F.sum("incurred").over(series.rowsBetween(-11, 0)).cast(MONEY_SUM).alias("rolling_12m_incurred"))
+
+    def change(column):
+        return ratio(F.col(column) - F.col(f"{column}_py"), f"{column}_py").alias(f"{column}_yoy")
+
+    return known.select(
+        "attribute", "member", F.date_format("month", "yyyy-MM").alias("year_month"),
+        "claims", "claims_qtd", "claims_ytd", "claims_py", change("claims"),
+        F.col("incurred").cast(MONEY_SUM).alias("incurred"), "incurred_ytd",
+        F.col("incurred_py").cast(MONEY_SUM).alias("incurred_py"), change("incurred"),
+        "severity", "severity_py", change("severity"), "sla", "sla_py",
+        (F.lit(100.0) * (F.col("sla") - F.col("sla_py"))).alias("sla_variance_pts"),
+        "rolling_12m_claims", "rolling_12m_incurred")

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.operators.dedupe import distinct_claims
-from claimscope.operators.measures import (attach, count_where, exact_quantiles, mark_first, mean,
+from claimscope.operators.measures import (MONEY_SUM, attach, count_where, exact_quantiles, mark_first, mean,
                                            money_sum, money_sum_or_zero, ratio)
 from claimscope.functions.rules import is_large_loss
-from claimscope.schemas import (REGIONAL_ROLE_REGIONS, STATUS_AWAITING_DOCUMENTS,
+from claimscope.schemas import (AS_OF, REGIONAL_ROLE_REGIONS, STATUS_AWAITING_DOCUMENTS,
                                 STATUS_AWAITING_SUPPLIER, STATUS_REJECTED, STATUS_SETTLED,
                                 STATUS_UNDER_INVESTIGATION)
 
@@ -355,3 +355,23 @@ def restrict_to_regions(fact: DataFrame, dim_region: DataFrame,
     """Fact rows of the allowed regions only; applied before any other filter or measure."""
     allowed = dim_region.where(F.col("region").isin(*regions)).select("region_key")
     return fact.join(allowed, "region_key", "left_semi")
+
+
+AGE_BANDS = ("0-29", "30-59", "60-89", "90+")
+
+
+def backlog_by_age_band(fact: DataFrame, dim_status: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Open claims and their reserve per stage group and age band, empty bands included.
+
+    Age runs from the report date to ``as_of``; a missing or later report date counts as 0 days.
+    """
+    stages = dim_status.where(F.col("open_status_flag") == 1)
+    age = F.greatest(F.datediff(F.lit(as_of), "report_date"), F.lit(0))
+    band = F.element_at(F.array(*map(F.lit, AGE_BANDS)), F.least((age / 30).cast("int"), F.lit(3)) + 1)
+    claims = distinct_claims(fact).select("status_key", "reserve_amount", band.alias("age_band"))
+    held = claims.join(stages.select("status_key", "stage_group"), "status_key").select(
+        "stage_group", "age_band", F.lit(1).alias("_claims"), "reserve_amount")
+    empty = stages.select("stage_group", F.explode(F.array(*map(F.lit, AGE_BANDS))).alias("age_band"),
+                          F.lit(0).alias("_claims"), F.lit(0).cast("decimal(18,2)").alias("reserve_amount"))
+    return held.unionByName(empty).groupBy("stage_group", "age_band").agg(
+        F.sum("_claims").alias("open_claims"), F.sum("reserve_amount").cast(MONEY_SUM).alias("outstanding_reserve"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.operators.dedupe import distinct_claims
-from claimscope.operators.measures import ratio
+from claimscope.operators.measures import attach, ratio
 from claimscope.operators.ranking import global_position
 from claimscope.schemas import CAPACITIES
 
@@ -25,9 +25,9 @@ def queue_order() -> list:
             F.col("claim_id").asc_nulls_last()]
 
 
-def _queue(fact: DataFrame) -> DataFrame:
+def _queue(fact: DataFrame, *others: str) -> DataFrame:
     claims = distinct_claims(fact).select("claim_id", "fraud_risk_score", "claim_amount",
-                                          "synthetic_fraud_target_flag")
+                                          "synthetic_fraud_target_flag", *others)
     ranked = global_position(claims, queue_order(), "queue_position")
     total = ranked.agg(F.count(F.lit(1)).alias("_n"))
     return ranked.crossJoin(F.broadcast(total))
@@ -176,3 +176,65 @@ def balanced_score(throughput, service, quality, complexity) -> F.Column:
     parts = dict(zip(EFFECTIVENESS_WEIGHTS, (throughput, service, quality, complexity)))
     return sum(F.lit(EFFECTIVENESS_WEIGHTS[k]) * F.least(F.coalesce(v, F.lit(0.0)), F.lit(INDEX_CAP))
                for k, v in parts.items())
+
+
+def _smallest(capacities, selected) -> F.Column:
+    """The smallest capacity for which ``selected`` holds, else null."""
+    return F.coalesce(*[F.when(selected(int(c)), F.lit(int(c))) for c in sorted(capacities)])
+
+
+def review_queue_by_slice(fact: DataFrame, dim_product: DataFrame, dim_region: DataFrame,
+                          capacities=CAPACITIES) -> DataFrame:
+    """The ranked queue inside every product, region and loss month, beside the stored-percentile queue.
+
+    All slices are ranked by one distributed sort: a slice may hold most claims, so
+    its positions are global ones counted from the slice's first.
+    """
+    claims = distinct_claims(fact).select("claim_id", "fraud_risk_score", "claim_amount", "risk_rank_percentile",
+                                          "loss_date", "product_key", "region_key")
+    labelled = attach(attach(claims, dim_product, "product_key", ["product"]), dim_region, "region_key", ["region"])
+    members = {"product": F.col("product"), "region": F.col("region"), "month": F.date_format("loss_date", "yyyy-MM")}
+    sliced = labelled.select("claim_id", "fraud_risk_score", "claim_amount", "risk_rank_percentile", F.inline(F.array(*[
+        F.struct(F.lit(slicer).alias("slicer"), member.alias("member")) for slicer, member in members.items()])))
+    ranked = global_position(sliced, [F.col("slicer"), F.col("member").asc_nulls_first(), *queue_order()], "_at")
+    slices = ranked.groupBy(F.col("slicer").alias("_slicer"), F.col("member").alias("_member")).agg(
+        F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    placed = ranked.join(slices, (F.col("slicer") == F.col("_slicer")) & F.col("member").eqNullSafe(F.col("_member")))
+    position = F.col("_at") - F.col("_first") + 1
+    stored = F.col("risk_rank_percentile").cast("decimal(12,6)")
+    return placed.select(
+        "slicer", "member", "claim_id", F.col("_n").alias("slice_claims"), position.alias("queue_position"),
+        _smallest(capacities, lambda c: position <= _selected_count(c)).alias("ranked_capacity"),
+        _smallest(capacities, lambda c: stored > F.lit(Decimal(100 - c) / 100)).alias("stored_capacity"))
+
+
+def review_fairness(fact: DataFrame, dims: dict[str, DataFrame], capacities=CAPACITIES) -> DataFrame:
+    """How often the queue selects claims of each product, region, claim type and channel, and how well.
+
+    The claims are ranked and added up once per combination of the four labels;
+    members are then summed from that small table.
+    """
+    attributes = ("product", "region", "claim_type", "channel")
+    queue = _queue(fact, *[f"{a}_key" for a in attributes])
+    for a in attributes:
+        queue = attach(queue, dims[f"dim_{a}"], f"{a}_key", [a])
+    target = F.col("synthetic_fraud_target_flag")
+    sums = [F.count(F.lit(1)).alias("claims"), F.sum(target).alias("targets")]
+    for c in capacities:
+        chosen = F.col("queue_position") <= _selected_count(c)
+        sums += [F.count_if(chosen).alias(f"sel_{c}"), F.sum(F.when(chosen, target).otherwise(0)).alias(f"cap_{c}")]
+    cells = queue.groupBy("_n", *attributes).agg(*sums)
+    per_member = cells.select("*", F.inline(F.array(*[
+        F.struct(F.lit(a).alias("attribute"), F.col(a).alias("member")) for a in attributes])))
+    rows = per_member.select("_n", "attribute", "member", "claims", "targets", F.inline(F.array(*[
+        F.struct(F.lit(int(c)).alias("capacity_pct"), _selected_count(c).alias("_all"),
+                 F.col(f"sel_{c}").alias("sel"), F.col(f"cap_{c}").alias("cap")) for c in capacities])))
+    totals = rows.groupBy("capacity_pct", "attribute", "member", "_n", "_all").agg(
+        F.sum("claims").alias("claims"), F.sum("sel").alias("claims_selected"),
+        F.sum("targets").alias("targets"), F.sum("cap").alias("targets_captured"))
+    rate = ratio("claims_selected", "claims")
+    return totals.select(
+        "capacity_pct", "attribute", "member", "claims", "claims_selected", rate.alias("selection_rate"),
+        F.try_divide(rate, ratio("_all", "_n")).alias("selection_ratio"), ratio("targets", "claims").alias("target_rate"),
+        "targets_captured", ratio("targets_captured", "claims_selected").alias("review_precision"),
+        ratio("targets_captured", "targets").alias("target_recall"))

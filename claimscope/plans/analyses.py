@@ -82,3 +82,7 @@ def selected_metric_value(spark: SparkSession, root: str) -> DataFrame:
 
 def regional_role_view(spark: SparkSession, root: str) -> DataFrame:
     return P.regional_role_view(read_fact(spark, root), _dim(spark, root, "dim_region"))
+
+
+def backlog_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    return P.backlog_by_age_band(read_fact(spark, root), _dim(spark, root, "dim_status"))

@@ -22,6 +22,11 @@ JOBS = {
     "portfolio_kpis": analyses.portfolio_kpis,
     "selected_metric_value": analyses.selected_metric_value,
     "regional_role_view": analyses.regional_role_view,
+    "backlog_by_age_band": analyses.backlog_by_age_band,
+    "review_queue_by_slice": enrichment.review_queue_by_slice,
+    "review_fairness": enrichment.review_fairness,
+    "period_measures_by_attribute": enrichment.period_measures_by_attribute,
+    "issue_resolution_log": extract.issue_resolution_log,
     "severity_band": enrichment.severity_band,
     "claim_complexity": enrichment.claim_complexity,
     "prior_claims_count": enrichment.prior_claims_count,

@@ -131,3 +131,16 @@ def claims_with_dimensions(spark: SparkSession, root: str) -> DataFrame:
 def slicer_values(spark: SparkSession, root: str) -> DataFrame:
     return S.slicer_values(spark, _dim(spark, root, "dim_product"), _dim(spark, root, "dim_region"),
                            _dim(spark, root, "dim_risk"))
+
+
+def review_queue_by_slice(spark: SparkSession, root: str) -> DataFrame:
+    return V.review_queue_by_slice(read_fact(spark, root), _dim(spark, root, "dim_product"), _dim(spark, root, "dim_region"))
+
+
+def review_fairness(spark: SparkSession, root: str) -> DataFrame:
+    return V.review_fairness(read_fact(spark, root), read_dimensions(spark, root))
+
+
+def period_measures_by_attribute(spark: SparkSession, root: str) -> DataFrame:
+    return T.period_measures_by_attribute(read_fact(spark, root), _dim(spark, root, "dim_product"),
+                                          _dim(spark, root, "dim_region"), _dim(spark, root, "dim_risk"))

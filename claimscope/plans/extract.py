@@ -168,3 +168,8 @@ def reconcile_metrics(spark: SparkSession, root: str) -> DataFrame:
     from claimscope.operators.findings import reconcile_metrics as reconcile
     run = new_run(spark, root, "reconcile")
     return reconcile(run.metrics(), run.build_star(), run.dims["dim_status"])
+
+
+def issue_resolution_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every removal and cell correction of the star build, written beside the issue log."""
+    return new_run(spark, root, "resolutions").resolution_log()

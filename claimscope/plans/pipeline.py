@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from claimscope.operators import publish as PB
 from claimscope.operators import quality as Q
 from claimscope.operators import review as V
-from claimscope.operators.cleaning import check_correction_targets
+from claimscope.operators.cleaning import check_correction_targets, resolution_log
 from claimscope.schemas import AS_OF, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA
 from claimscope.session import work_dir
 from claimscope.sources.calendar import calendar_dimension
@@ -85,6 +85,12 @@ class ClaimsRefresh:
         """The summary of the validation run, missed seed ids included; never fails on a miss."""
         return self.write_validation()[1]
 
+    def resolution_log(self) -> DataFrame:
+        """Write the log of manifest changes beside the issue log; never fails on a miss."""
+        self.write_validation()
+        resolution_log(self.raw, self.manifest).write.parquet(self.path("issue_resolution_log"))
+        return self.spark.read.parquet(self.path("issue_resolution_log"))
+
     # -- star -------------------------------------------------------------------
     def typed_claims(self, check: bool = True) -> DataFrame:
         return PB.typed_claims(self.raw, self.manifest, check=check)
