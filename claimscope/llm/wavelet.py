@@ -13,9 +13,11 @@ costs only the rewriting of its own files.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,8 @@ from claimscope.session import work_dir
 
 SHARD_TOKENS = 1 << 21
 MEMO_CHUNKS = 1_000_000
+#: No apostrophe: it may open a piece such as 's
+_MARKS = string.punctuation.replace("'", "")
 _BLOCK = 512
 _HEADER = np.dtype([("n", "<u8"), ("planes", "<u8")])
 
@@ -141,7 +145,15 @@ class _Encoder:
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, new: list[str]) -> None:
+    def _learn(self, new: set[str]) -> None:
+        """Encode new chunks; marks that end a word are pieces of their own and are encoded once."""
+        stems = {c: s for c in new if (s := c.rstrip(_MARKS)) != c and s[-1:].isalnum()}
+        self._encode_chunks(list((new - stems.keys()).union(set(stems.values()).difference(self.memo))))
+        marks = list({c[len(s):] for c, s in stems.items()})
+        ends = {m: ids.tobytes() for m, ids in zip(marks, self._ids(marks))}
+        self.memo.update([(c, self.memo[s] + ends[c[len(s):]]) for c, s in stems.items()])
+
+    def _encode_chunks(self, new: list[str]) -> None:
         """Encode many chunks as one text; a token that opens with a space starts the next chunk."""
         plain = [c for c in new if c and " " not in c]
         for i in range(0, len(plain), 1000):
@@ -152,18 +164,18 @@ class _Encoder:
                 self.memo.update((c, e.tobytes()) for c, e in zip(group, self._ids([" " + c for c in group])))
                 continue
             data, edges = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
-            self.memo.update((c, data[edges[k]:edges[k + 1]]) for k, c in enumerate(group))
+            self.memo.update(zip(group, map(data.__getitem__, map(slice, edges, edges[1:]))))
         odd = [c for c in new if not c or " " in c]
         self.memo.update((c, e.tobytes()) for c, e in zip(odd, self._ids([" " + c for c in odd])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         parts = [chunks(t) for t in texts]
+        firsts = self._ids([p.pop(0) for p in parts])
         if len(self.memo) > MEMO_CHUNKS:
             self.memo.clear()
-        self._learn(list({c for p in parts for c in p[1:]} - self.memo.keys()))
-        firsts = self._ids([p[0] for p in parts])
-        return [b"".join([first.tobytes(), *map(self.memo.__getitem__, p[1:])]) for first, p in zip(firsts, parts)]
+        self._learn(set(chain.from_iterable(parts)).difference(self.memo))
+        return [b"".join([first.tobytes(), *map(self.memo.__getitem__, p)]) for first, p in zip(firsts, parts)]
 
 
 @lru_cache(maxsize=1)
