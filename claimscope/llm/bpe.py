@@ -138,6 +138,8 @@ class Codec:
         self.transducer = Transducer(ranks)
         self.pieces = regex.compile(pattern).findall
         self.memo = Memo(lambda chunk: self._decimal(" " + chunk))
+        # words come with many marks after them, but each word is one piece
+        self.known_pieces = Memo(lambda piece: " ".join(map(str, self.transducer.encode_piece(piece.encode()))))
         size = max(ranks.values(), default=-1) + 1
         lengths = np.zeros(size + 1, np.int64)
         for token, rank in ranks.items():
@@ -146,8 +148,7 @@ class Codec:
         self.bytes = np.frombuffer(b"".join(token for token, _ in sorted(ranks.items(), key=lambda x: x[1])), np.uint8)
 
     def _decimal(self, part: str) -> str:
-        encode = self.transducer.encode_piece
-        return " ".join([str(i) for piece in self.pieces(part) for i in encode(piece.encode())])
+        return " ".join(map(self.known_pieces.__getitem__, self.pieces(part)))
 
     def encode_decimal(self, text: str) -> str:
         """The ids in decimal, one space between them."""
