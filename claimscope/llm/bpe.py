@@ -53,6 +53,7 @@ class Transducer:
         # token before it (-1: none), how many tokens are not yet emitted, and these
         self.states: list[tuple] = [(b"", 0, -1, 0)]
         self.numbers = {self.states[0]: 0}
+        self.rests: list[tuple[int, ...]] = [()]  # what is still to be emitted if the piece ends in the state
         self.arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
 
     def _places(self, state: int) -> Iterator[tuple[bytes, int, tuple[int, ...]]]:
@@ -112,6 +113,7 @@ class Transducer:
         if number is None:
             number = self.numbers[following] = len(self.states)
             self.states.append(following)
+            self.rests.append(here[2][certain:])
         arc = self.arcs[state << 8 | byte] = (number, places[0][2][:certain])
         return arc
 
@@ -127,8 +129,8 @@ class Transducer:
             state = arc[0]
             if arc[1]:
                 out += arc[1]
-        *_, (_, _, rest) = self._places(state)
-        return out + list(rest)
+        out += self.rests[state]
+        return out
 
 
 class Codec:
