@@ -5,8 +5,8 @@ dimension labels (see :func:`claimscope.operators.pages.labelled_claims`).
 ``summarize`` evaluates any set of them by any attributes under any filter in
 one ``groupBy``: slicers are plain predicates (OR within one slicer, AND across
 slicers), and measures that keep their own filter are conditional aggregates.
-Handler indices compare each group with the same measures over all filtered
-claims, with the handler grouping removed.
+Handler indices compare each group with the same measures over the claims of all
+handlers: other groupings and slicers stay, those on handlers are lifted.
 
 Time-intelligence measures (to-date, prior year, rolling) live in
 :mod:`claimscope.operators.periods`, the data-quality measures in
@@ -17,6 +17,8 @@ statements in :func:`claimscope.operators.periods.executive_attention`.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,19 +119,26 @@ HANDLER_INDEX_PARTS = {
 }
 
 
+#: Attributes of a handler; the baseline of the handler indices ignores them
+HANDLER_COLUMNS = ("handler_key", "handler", "team", "experience_band", "monthly_capacity")
+
+
 def _quality() -> Column:
     return F.lit(1.0) - ratio(F.sum("reopened_flag"), _n()) - ratio(F.sum("complaint_flag"), _n())
 
 
 def summarize(claims: DataFrame, measures: list[str], by: list[str] | None = None,
-              where: Column | None = None, capacity: int = 10) -> DataFrame:
+              where: Column | None = None, capacity: int = 10, handlers: Column | None = None) -> DataFrame:
     """Measures by attributes under a filter, one row per group (one row with no ``by``).
 
-    ``claims`` holds one row per claim with its labels. Handler indices and the
-    balanced effectiveness score compare each group with all filtered claims.
+    ``claims`` holds one row per claim with its labels. ``handlers`` is a further
+    filter for slicers on handlers. Handler indices and the balanced effectiveness
+    score compare each group with the claims of all handlers under ``where`` that
+    share the group's other attributes.
     """
     by = list(by or [])
-    rows = claims.where(where) if where is not None else claims
+    of_all = claims.where(where) if where is not None else claims
+    rows = of_all.where(handlers) if handlers is not None else of_all
     catalogue = base_measures(capacity)
     needs_baseline = any(m in HANDLER_INDEX_PARTS or m == "Balanced Effectiveness Score" for m in measures)
     parts = {name: catalogue[name] for name in catalogue if name in measures}
@@ -145,12 +154,14 @@ def summarize(claims: DataFrame, measures: list[str], by: list[str] | None = Non
     grouped = rows.groupBy(*by).agg(*exprs) if by else rows.agg(*exprs)
     if needs_baseline:
         base_parts = ("Claims Per Handler", "SLA Compliance %", "Average Severity", "_quality")
-        if by:
-            baseline = rows.agg(*[parts[p].alias(f"_all_{p}") for p in base_parts])
-            grouped = grouped.crossJoin(F.broadcast(baseline))
+        kept = [c for c in by if c not in HANDLER_COLUMNS]
+        totals = [parts[p].alias(f"_all_{p}") for p in base_parts]
+        if kept:
+            baseline = of_all.groupBy(*[F.col(c).alias(f"_of_{c}") for c in kept]).agg(*totals)
+            same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in kept])
+            grouped = grouped.join(baseline, same, "left")
         else:
-            # Without grouping the baseline is the aggregate itself.
-            grouped = grouped.select("*", *[F.col(f"`{p}`").alias(f"_all_{p}") for p in base_parts])
+            grouped = grouped.crossJoin(F.broadcast(of_all.agg(*totals)))
         for name, part in HANDLER_INDEX_PARTS.items():
             grouped = grouped.withColumn(name, F.try_divide(F.col(f"`{part}`"), F.col(f"`_all_{part}`")))
         grouped = grouped.withColumn("Balanced Effectiveness Score", balanced_score(

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimscope.operators import audit as A
 from claimscope.operators import cleaning as C
 from claimscope.operators import quality as Q
 from claimscope.plans.pipeline import new_run
-from claimscope.session import work_dir
+from claimscope.session import saved
+from claimscope.sources.files import read_manifest_csv, read_raw_csv
 from claimscope.sources.tables import read_dimensions, read_fact, read_manifest, read_raw, read_table
 
 
@@ -75,12 +77,14 @@ def detect_defects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_split(spark: SparkSession, root: str) -> DataFrame:
-    """Mark every raw row ACCEPT or QUARANTINE; the two sets are written as separate
-    tables (one folder per outcome) and read back together."""
-    ruled = Q.quarantine_rules(read_raw(spark, root), vocabulary(spark, root))
-    out = f"{work_dir(spark, 'quarantine')}/routed"
-    ruled.write.partitionBy("validation_outcome").parquet(out)
-    return spark.read.schema(ruled.schema).parquet(out).select(*ruled.columns)
+    """Mark every raw row ACCEPT or QUARANTINE and write the two sets to tables of their own.
+
+    The marked rows are written once and routed from there, so the rules run once.
+    """
+    ruled = saved(Q.quarantine_rules(read_raw(spark, root), vocabulary(spark, root)), "quarantine-rules")
+    accepted, quarantined = (saved(ruled.where(F.col("validation_outcome") == outcome), name)
+                             for outcome, name in (("ACCEPT", "accepted"), ("QUARANTINE", "quarantined")))
+    return accepted.unionByName(quarantined)
 
 
 def validate_raw_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -101,6 +105,16 @@ def build_claims_star(spark: SparkSession, root: str) -> DataFrame:
     return new_run(spark, root, "star").build_star()
 
 
+def refresh_from_csv(spark: SparkSession, root: str, raw_path: str, manifest_path: str) -> DataFrame:
+    """Validate a CSV delivery of the extract and its manifest, then publish the star from it.
+
+    ``root`` holds the dimension tables. Returns the published fact; nothing is
+    built when a listed defect is not confirmed.
+    """
+    return new_run(spark, root, "csv-refresh", read_raw_csv(spark, raw_path),
+                   read_manifest_csv(spark, manifest_path)).build_star()
+
+
 def portfolio_metrics(spark: SparkSession, root: str) -> DataFrame:
     return new_run(spark, root, "metrics").metrics()
 

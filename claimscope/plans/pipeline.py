@@ -36,15 +36,19 @@ class ValidationError(RuntimeError):
 
 
 class ClaimsRefresh:
-    """One refresh run over the tables under ``root``, writing below ``out_dir``."""
+    """One refresh run over the tables under ``root``, writing below ``out_dir``.
 
-    def __init__(self, spark: SparkSession, root: str, out_dir: str, as_of: _dt.date = AS_OF):
+    An extract and a manifest given as DataFrames are used instead of those under ``root``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, out_dir: str, as_of: _dt.date = AS_OF,
+                 raw: DataFrame | None = None, manifest: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.out_dir = out_dir.rstrip("/")
         self.as_of = as_of
-        self.raw = read_raw(spark, root)
-        self.manifest = read_manifest(spark, root)
+        self.raw = read_raw(spark, root) if raw is None else raw
+        self.manifest = read_manifest(spark, root) if manifest is None else manifest
         self.dims = read_dimensions(spark, root)
         self.vocab = Q.Vocabulary.from_dimensions(self.dims["dim_region"], self.dims["dim_status"],
                                                   self.dims["dim_claim_type"])
@@ -194,10 +198,11 @@ def publish_run(spark: SparkSession, run_dir: str) -> str:
     return marker.toString()
 
 
-def new_run(spark: SparkSession, root: str, name: str) -> ClaimsRefresh:
+def new_run(spark: SparkSession, root: str, name: str, raw: DataFrame | None = None,
+            manifest: DataFrame | None = None) -> ClaimsRefresh:
     """A refresh writing into a new run folder under the shared checkpoint root."""
     base = work_dir(spark, name)
-    return ClaimsRefresh(spark, root, f"{base}/run-{uuid.uuid4().hex[:12]}")
+    return ClaimsRefresh(spark, root, f"{base}/run-{uuid.uuid4().hex[:12]}", raw=raw, manifest=manifest)
 
 
 def published_run(spark: SparkSession, base_dir: str) -> str | None:

@@ -144,3 +144,7 @@ ISSUE_TYPES = (
 # Manifest sentinels: an empty cell, and a copied row to drop.
 BLANK_SENTINEL = "<blank>"
 ROW_REMOVED_SENTINEL = "<row removed>"
+
+#: Columns of the defect manifest
+MANIFEST_COLUMNS = ["seed_id", "raw_row_id", "claim_id", "column_name", "issue_type", "severity", "original_value",
+                    "corrected_value", "resolution"]

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimscope.functions.parse import parse_by_name
-from claimscope.schemas import RAW_COLUMNS
+from claimscope.schemas import MANIFEST_COLUMNS, RAW_COLUMNS
 
 _TEXT_OPTIONS = {
     "header": "true", "encoding": "UTF-8", "escape": '"', "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "enforceSchema": "false",  # a file whose header differs from the first one's fails instead of shifting cells
 }
 
 
@@ -27,12 +28,20 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     file whose columns are in another order still loads correctly; ``_raw_row_id``
     becomes a long.
     """
+    return _by_name(spark, path, RAW_COLUMNS, "_raw_row_id")
+
+
+def read_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The defect manifest from CSV, read as the raw extract is; ``raw_row_id`` becomes a long."""
+    return _by_name(spark, path, MANIFEST_COLUMNS, "raw_row_id")
+
+
+def _by_name(spark: SparkSession, path: str, columns: list[str], row_id: str) -> DataFrame:
     df = spark.read.options(**_TEXT_OPTIONS, inferSchema="false").csv(path)
-    missing = [c for c in RAW_COLUMNS if c not in df.columns]
+    missing = [c for c in columns if c not in df.columns]
     if missing:
-        raise ValueError(f"raw extract lacks columns: {missing}")
-    return df.select(F.col("_raw_row_id").try_cast(T.LongType()).alias("_raw_row_id"),
-                     *[F.col(f"`{c}`").cast("string").alias(c) for c in RAW_COLUMNS[1:]])
+        raise ValueError(f"{path} lacks columns: {missing}")
+    return df.select(*[F.col(c).try_cast(T.LongType()).alias(c) if c == row_id else F.col(c) for c in columns])
 
 
 def load_typed_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
