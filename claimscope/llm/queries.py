@@ -70,5 +70,5 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Language-model scores of all documents, learned from six sevenths of them."""
     documents = read_table(spark, root, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    scores = backoff.score_texts(documents, documents.where(~held_out))
+    scores = backoff.score_with(documents, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
