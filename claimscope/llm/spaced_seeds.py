@@ -4,7 +4,8 @@ A spaced seed looks at a window of words through a fixed mask and hashes only th
 words that the mask keeps, so a passage still matches when the others were
 replaced. Every window of every document is hashed through each mask and joined
 with the windows of the benchmark items. Each hit names a document, an item and
-the offset between them; there the words are compared one by one.
+the offset between them; there the words are compared one by one. Items too short
+for the masks are looked up whole.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 from claimscope.llm.columns import let
 
-#: Each mask keeps pairs of neighbouring words, given by the places where the pairs start
-MASKS = ((0, 3, 6), (0, 4, 8), (0, 5, 8))
-SPAN = 10
+#: The places of the words that each mask keeps. Together they hit every stretch of 10 words or more that has the least share
+MASKS = ((0, 1, 2, 4, 5), (0, 1, 5, 7, 8), (0, 2, 3, 7, 8), (0, 1, 4, 7, 9))
+SHORT = 10
 WINDOW = 13
 MIN_SHARE = 0.75
 MAX_BROADCAST_SEEDS = 1_000_000
@@ -29,19 +30,28 @@ def words(text: Column) -> Column:
     return F.filter(F.split(lowered, "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
 
 
-def _seeds(texts: DataFrame, id_col: str) -> DataFrame:
-    """(id, place, seed): a row for each mask and window of each text."""
-    def through_masks(pair: Column, start: Column) -> Column:
-        return F.array(*[F.xxhash64(F.lit(number), *[F.get(pair, start + k) for k in mask])
-                         for number, mask in enumerate(MASKS)])
+def _seeds(texts: DataFrame, id_col: str, whole: list[int], items: bool = False) -> DataFrame:
+    """(id, place, seed): a row for each mask and place of each text, and for each run of as many words as ``whole`` names.
 
-    pairs = let(words(F.col("text")), lambda w: F.when(F.size(w) >= SPAN, F.transform(
-        F.slice(w, 1, F.size(w) - 1), lambda word, i: F.xxhash64(word, F.get(w, i + 1)))))
-    seeds = let(pairs, lambda pair: F.flatten(F.transform(
-        F.sequence(F.lit(0), F.size(pair) - SPAN + 1), lambda i: through_masks(pair, i))))
+    Of ``items``, only those that are as short as a run have its seed.
+    """
+    masks = [*MASKS, *(tuple(range(n)) for n in whole)]
+
+    def through_masks(word: Column, start: Column) -> Column:
+        def seed(number: int, mask: tuple) -> Column:
+            fits = start + mask[-1] < F.size(word)
+            if items:
+                fits &= (F.size(word) == len(mask)) if number >= len(MASKS) else (F.size(word) >= SHORT)
+            return F.when(fits, F.xxhash64(F.lit(number), *[F.get(word, start + k) for k in mask]))
+
+        return F.array(*[seed(number, mask) for number, mask in enumerate(masks)])
+
+    hashed = F.transform(words(F.col("text")), lambda word: F.xxhash64(word))
+    seeds = let(hashed, lambda word: F.when(F.size(word) > 0, F.flatten(F.transform(
+        F.sequence(F.lit(0), F.size(word) - 1), lambda i: through_masks(word, i)))))
     # posexplode would make the optimiser add a filter that computes the seeds twice more
     return (texts.select(id_col, F.posexplode_outer(seeds).alias("at", "seed")).where("seed is not null")
-            .select(id_col, F.floor(F.col("at") / len(MASKS)).cast("int").alias("place"), "seed"))
+            .select(id_col, F.floor(F.col("at") / len(masks)).cast("int").alias("place"), "seed"))
 
 
 def _best_window(item: Column, doc: Column, shift: Column) -> Column:
@@ -63,17 +73,19 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     start in the document, from 0; negative if its beginning is missing). A pair is
     reported when the best window has a share of at least ``MIN_SHARE``.
 
-    Null and empty texts match nothing, nor do texts shorter than a mask (10
-    words). An item shorter than the window must match over its whole length.
+    Null and empty texts match nothing. An item shorter than the window is compared
+    over its whole length; one under ``SHORT`` words must occur word for word.
     Repeated rows give one result. Other columns are ignored. With an empty
     table on either side there are no rows.
     """
     docs = docs.select("doc_id", "text")
     items = benchmark.select("item_id", "text").distinct()
-    seeds = _seeds(items, "item_id").withColumnRenamed("place", "item_place")
+    n_words = F.size(words(F.col("text")))
+    whole = sorted(r[0] for r in items.select(n_words).where(n_words.between(1, SHORT - 1)).distinct().collect())
+    seeds = _seeds(items, "item_id", whole, items=True).withColumnRenamed("place", "item_place")
     if seeds.count() <= MAX_BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
-    hits = (_seeds(docs, "doc_id").join(seeds, "seed")
+    hits = (_seeds(docs, "doc_id", whole).join(seeds, "seed")
             .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
     item_words = items.select(F.col("item_id").alias("_item"), words(F.col("text")).alias("item"))
     length = F.least(F.size("item"), F.lit(WINDOW))
