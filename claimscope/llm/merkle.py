@@ -2,7 +2,8 @@
 
 Sections are separated by blank lines, paragraphs by line ends, and a paragraph
 is cut into clauses after punctuation, so that an edit inside a long paragraph
-touches few leaves. Each node's hash covers its children's hashes. Equal roots
+touches few leaves. A long clause is cut further, after words that their own hash
+picks: the cuts depend on nothing but the words, so an edit does not move the others. Each node's hash covers its children's hashes. Equal roots
 mean equal texts; where roots differ, comparing a level shows which sections,
 paragraphs or clauses were edited.
 
@@ -22,6 +23,11 @@ from claimscope.session import saved
 SECTIONS = r"\n[ \t\r]*\n"
 PARAGRAPHS = r"\n"
 CLAUSES = r"(?<=[.,;:!?|])"
+#: In a long clause a piece ends after each character that is no ASCII letter, so also within scripts without spaces
+PIECES = r"(?<=[^A-Za-z])"
+LONG = 60
+ONE_IN = 8
+_CUT = "\x01"
 _LEVELS = {"root": 0, "section": 1, "paragraph": 2, "clause": 3}
 
 
@@ -33,9 +39,16 @@ def _joined(hashes: Column) -> Column:
     return F.array_join(hashes, ".")
 
 
+def _cut_long(clause: Column) -> Column:
+    """The clause as an array of parts, more than one if it is long."""
+    marked = F.transform(F.split(clause, PIECES), lambda piece: F.when(
+        F.pmod(F.xxhash64(piece), F.lit(ONE_IN)) == 0, F.concat(piece, F.lit(_CUT))).otherwise(piece))
+    return F.when(F.length(clause) > LONG, F.split(F.array_join(marked, ""), rf"(?<={_CUT})(?!\z)")).otherwise(F.array(clause))
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text column; null counts as empty text."""
-    clauses_of = lambda p: F.transform(F.split(p, CLAUSES), _short)
+    clauses_of = lambda p: F.transform(F.flatten(F.transform(F.split(p, CLAUSES), _cut_long)), _short)
     tree_of = lambda t: F.transform(F.split(t, SECTIONS), lambda s: F.transform(F.split(s, PARAGRAPHS), clauses_of))
     parents_of = lambda tree: F.transform(tree, lambda s: F.transform(s, lambda p: _short(_joined(p))))
     return let(F.coalesce(text, F.lit("")), lambda t: let(tree_of(t), lambda tree: let(
