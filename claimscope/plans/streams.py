@@ -1,6 +1,7 @@
 """Streaming jobs over the raw extract: each runs to the end of the available files,
-keeps its progress and its table in one folder per source under the shared checkpoint
-root, and returns that table. A later call goes on with files that are new since."""
+keeps its progress and its table in one folder per delivery under the shared checkpoint
+root, and returns that table. A later call goes on with files that are new since, and
+starts afresh if earlier ones were replaced or removed."""
 
 from __future__ import annotations
 
@@ -15,14 +16,14 @@ RAW_TABLE = "claims_raw.parque[t]"
 
 
 def stream_load_typed_claims(spark: SparkSession, root: str) -> DataFrame:
-    base = progress_dir(spark, "stream-typed", root)
+    base = progress_dir(spark, "stream-typed", f"{root}/{RAW_TABLE}")
     source = S.raw_stream(spark, f"{root}/{RAW_TABLE}", "*")
     S.run(S.load_typed_stream(source, f"{base}/typed_claims", f"{base}/_checkpoint"))
     return S.read_typed_table(spark, f"{base}/typed_claims")
 
 
 def stream_quarantine_split(spark: SparkSession, root: str) -> DataFrame:
-    base = progress_dir(spark, "stream-quarantine", root)
+    base = progress_dir(spark, "stream-quarantine", f"{root}/{RAW_TABLE}")
     source = S.raw_stream(spark, f"{root}/{RAW_TABLE}", "*")
     S.run(S.quarantine_stream(source, vocabulary(spark, root), f"{base}/accepted", f"{base}/quarantined",
                               f"{base}/_checkpoint"))
@@ -32,7 +33,7 @@ def stream_quarantine_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_detect_defects(spark: SparkSession, root: str) -> DataFrame:
-    base = progress_dir(spark, "stream-defects", root)
+    base = progress_dir(spark, "stream-defects", f"{root}/{RAW_TABLE}")
     source = S.raw_stream(spark, f"{root}/{RAW_TABLE}", "*")
     S.run(S.defects_stream(source, vocabulary(spark, root), f"{base}/issues", f"{base}/_checkpoint"))
     return spark.read.schema(S.ISSUE_SCHEMA).parquet(f"{base}/issues")

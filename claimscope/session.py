@@ -12,7 +12,11 @@ import hashlib
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_DELIVERED = "delivery string, path string, modified long, length long"
 
 
 def build_session(master: str = "local[*]", app_name: str = "claimscope",
@@ -78,9 +82,28 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def progress_dir(spark: SparkSession, job: str, source: str) -> str:
-    """The same folder on every call for one job over one source, so that a stopped stream resumes."""
+    """The folder in which one job keeps its progress over one delivery of files at ``source``.
+
+    A later call gets the same folder, so that a stopped stream resumes and new files
+    are added, as long as all files of the delivery are still there unchanged. After
+    one was replaced or removed, the files count as a new delivery with a new folder.
+    """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
-    return f"{root.rstrip('/')}/{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+    base = f"{root.rstrip('/')}/{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+    listed = spark.read.format("binaryFile").load(source).select("path", F.unix_micros("modificationTime"), "length")
+    current = {tuple(row) for row in listed.collect()}
+    deliveries: dict[str, set] = {}
+    try:
+        for delivery, *file in spark.read.schema(_DELIVERED).parquet(f"{base}/files").collect():
+            deliveries.setdefault(delivery, set()).add(tuple(file))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    unchanged = [d for d, files in deliveries.items() if files <= current]
+    delivery = max(unchanged, key=lambda d: len(deliveries[d]), default=f"delivery-{uuid.uuid4().hex[:12]}")
+    if added := current - deliveries.get(delivery, set()):
+        spark.createDataFrame([(delivery, *file) for file in added], _DELIVERED).coalesce(1).write.mode("append").parquet(f"{base}/files")
+    return f"{base}/{delivery}"
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:

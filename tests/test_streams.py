@@ -1,5 +1,6 @@
 """Streaming jobs over raw files arriving in several batches, with a restart in between."""
 
+import os
 import shutil
 import tempfile
 from pathlib import Path
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimscope.operators import cleaning, quality
+from claimscope.plans import streams as jobs
 from claimscope.sources.tables import read_dimensions, read_raw
 from claimscope.streaming import streams as S
 from tests.oracle import data_root
@@ -87,3 +89,26 @@ def test_typed_stream_appends_every_row_once(spark, arrival):
     _feed(files, source, [0, 1, 2, 3])
     S.run(S.load_typed_stream(S.raw_stream(spark, str(source), max_files_per_trigger=2), table, checkpoint))
     _same(S.read_typed_table(spark, table), cleaning.load_typed(raw))
+
+
+def test_a_replaced_delivery_is_read_anew_and_an_added_file_goes_on(spark, arrival):
+    _, files = arrival
+    root = Path(tempfile.mkdtemp(prefix="claimscope-delivery-"))
+    table = root / "claims_raw.parquet"
+    expected = lambda *which: cleaning.load_typed(spark.read.parquet(*[str(files[i]) for i in which]))
+    shutil.copy(files[0], table)
+    _same(jobs.stream_load_typed_claims(spark, str(root)), expected(0))
+    shutil.copy(files[1], table)
+    os.utime(table, (2_000_000_000, 2_000_000_000))
+    _same(jobs.stream_load_typed_claims(spark, str(root)), expected(1))
+
+    folder = root / "many" / "claims_raw.parquet"
+    folder.mkdir(parents=True)
+    _feed(files, folder, [0])
+    first = jobs.stream_load_typed_claims(spark, str(folder.parent)).inputFiles()
+    _feed(files, folder, [2])
+    both = jobs.stream_load_typed_claims(spark, str(folder.parent))
+    _same(both, expected(0, 2))
+    assert set(first) < set(both.inputFiles())
+    (folder / "batch0.parquet").unlink()
+    _same(jobs.stream_load_typed_claims(spark, str(folder.parent)), expected(2))
