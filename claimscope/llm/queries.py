@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm import backoff, bpe, chats, link_trust, merkle, near_duplicates, passages, ppm, spaced_seeds, wavelet
+from claimscope.llm import (backoff, bpe, chats, divergence, link_trust, merkle, near_duplicates, packing, passages, ppm, search,
+                            spaced_seeds, wavelet)
 from claimscope.sources.tables import read_table
 
 
@@ -72,3 +73,18 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scores = backoff.score_with(documents, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which terms."""
+    return divergence.audit_sources(read_table(spark, root, "documents"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as pieces of training sequences, with checksums of their token ids."""
+    return packing.piece_checksums(read_table(spark, root, "documents"), _tokenizer_file("word_bpe_49k.json"), end_id=1)
+
+
+def search_results(spark: SparkSession, root: str) -> DataFrame:
+    """The best documents for every benchmark item by the words they share."""
+    return search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
