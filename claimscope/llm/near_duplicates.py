@@ -8,8 +8,10 @@ is dropped as soon as the posterior probability of a sufficient similarity falls
 below ``MISS``. Survivors are verified on their full sets.
 
 A bucket with n members has n * n / 2 pairs, but one component needs only n - 1
-links. So each bucket first ties its members to one centre. Buckets that then
-still hold several components have the pairs between these compared, in tiles of
+links. So each class is first compared with one other only: the class of lowest
+hash that it shares a bucket with, which most members of a group have in common.
+This is done again, with other hashes, where a bucket still holds several
+components. Where they stay apart, all pairs between them are compared, in tiles of
 bounded size that spread over tasks.
 """
 
@@ -33,6 +35,7 @@ PERCENT = 75
 HASHES, BAND, BATCH = 128, 4, 32
 MISS = 1e-3
 TILE = 1024
+TURNS = 2
 MAX_BROADCAST_IDS = 1_000_000
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -212,16 +215,18 @@ def _links(texts: DataFrame, heads: DataFrame) -> DataFrame:
     def verified(pairs: DataFrame) -> DataFrame:
         return both(pairs.distinct(), full, "set").mapInPandas(_verify, "a long, b long")
 
-    centres = crowded.groupBy("key").agg(F.min_by("id", F.xxhash64("id", "key")).alias("centre"))
-    pairs = (crowded.join(centres, "key").where("id <> centre")
-             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
-    sized = both(pairs, sketches, "sketch", "n_shingles").where(
-        100 * F.least("n_shingles_a", "n_shingles_b") >= PERCENT * F.greatest("n_shingles_a", "n_shingles_b"))
-    edges = saved(verified(sized.mapInPandas(_screen, "a long, b long")), "links")
+    edges, placed = None, crowded.withColumn("component", F.col("id"))
+    for turn in range(TURNS):
+        pairs = _one_each(placed, turn)
+        sized = both(pairs, sketches, "sketch", "n_shingles").where(
+            100 * F.least("n_shingles_a", "n_shingles_b") >= PERCENT * F.greatest("n_shingles_a", "n_shingles_b"))
+        found = saved(verified(sized.mapInPandas(_screen, "a long, b long")), "links")
+        edges = found if edges is None else edges.unionByName(found)
+        placed = saved(_placed(crowded, connected(edges)), "open-buckets")
 
     blocks = F.ceil(F.col("n") / TILE).cast("int")
     mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    tiles = (_placed(crowded, connected(edges)).withColumn("blocks", blocks).withColumn("block", mine)
+    tiles = (placed.withColumn("blocks", blocks).withColumn("block", mine)
              .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
              .select("key", "id", "component", "block", F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right"))
              .join(sketches, "id").repartition("key", "left", "right").sortWithinPartitions("key", "left", "right"))
@@ -229,6 +234,15 @@ def _links(texts: DataFrame, heads: DataFrame) -> DataFrame:
     return connected(edges.unionByName(rest))
 
 
+def _one_each(placed: DataFrame, turn: int) -> DataFrame:
+    """One pair (a, b) per class at most: with the class of lowest hash among those its buckets hold from other components."""
+    order = F.xxhash64("id", F.lit(turn))
+    centres = placed.groupBy("key").agg(F.min_by(F.struct("id", "component", order.alias("hash")), order).alias("centre"))
+    partner = (placed.join(centres, "key").where("component <> centre.component").groupBy("id")
+               .agg(F.min_by("centre.id", "centre.hash").alias("other")))
+    return partner.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
 def _placed(crowded: DataFrame, components: DataFrame) -> DataFrame:
     """The rows of buckets that hold more than one component, with the component."""
     rows = crowded.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
