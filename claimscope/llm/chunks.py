@@ -9,6 +9,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+#: Characters that stand for the fixed cost of an entry
+ENTRY = 20
 _RUN = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -19,14 +21,21 @@ def chunks(text: str) -> list[str]:
 
 
 class Memo(dict):
-    """Results by chunk, at most ``limit`` of them; when full it starts afresh."""
+    """Results by chunk, of ``limit`` characters together at most; when full it starts afresh.
 
-    def __init__(self, make: Callable, limit: int = 400_000):
+    A chunk longer than ``longest`` hardly returns and is not kept.
+    """
+
+    def __init__(self, make: Callable, limit: int = 4_000_000, longest: int = 64):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.limit, self.longest, self.held = make, limit, longest, 0
 
     def __missing__(self, chunk: str):
-        if len(self) >= self.limit:
-            self.clear()
-        result = self[chunk] = self.make(chunk)
+        result = self.make(chunk)
+        if len(chunk) <= self.longest:
+            if self.held >= self.limit:
+                self.clear()
+                self.held = 0
+            self[chunk] = result
+            self.held += len(chunk) + ENTRY
         return result
