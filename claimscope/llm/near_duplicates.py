@@ -8,16 +8,17 @@ is dropped as soon as the posterior probability of a sufficient similarity falls
 below ``MISS``. Survivors are verified on their full sets.
 
 A bucket with n members has n * n / 2 pairs, but one component needs only n - 1
-links. So each class is first compared with one other only: the class of lowest
-hash that it shares a bucket with, which most members of a group have in common.
-This is done again, with other hashes, where a bucket still holds several
-components. Where they stay apart, all pairs between them are compared, in tiles of
-bounded size that spread over tasks.
+links. So each class is first compared with one other only, the class of lowest hash
+that most of its buckets hold. Where a bucket then still has several components, each
+member is compared with its most similar partner of another component. Only between
+components that stay apart are all pairs compared. This is done in tiles of bounded
+size that spread over tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from math import comb
 
 import numpy as np
@@ -35,9 +36,9 @@ PERCENT = 75
 HASHES, BAND, BATCH = 128, 4, 32
 MISS = 1e-3
 TILE = 1024
-TURNS = 2
 MAX_BROADCAST_IDS = 1_000_000
-_FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+ALL_HASHES = 512  # where unlike documents crowd a bucket, the first HASHES cannot tell them apart
+_FACTORS = mix(np.arange(1, ALL_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def fewest_matches(seen: int) -> int:
@@ -54,7 +55,7 @@ def fewest_matches(seen: int) -> int:
     return seen
 
 
-_NEEDED = {seen: fewest_matches(seen) for seen in range(BATCH, HASHES + 1, BATCH)}
+_NEEDED = {seen: fewest_matches(seen) for seen in range(BATCH, ALL_HASHES + 1, BATCH)}
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -63,6 +64,18 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return [np.unique(values[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
+def _min_hashes(sets: list[np.ndarray], hashes: int) -> np.ndarray:
+    """One row of MinHash values per set; an empty set has zeros."""
+    sizes = np.array([len(s) for s in sets], np.int64)
+    full = np.flatnonzero(sizes)
+    least = np.zeros((len(sets), hashes), np.uint32)
+    if len(full):
+        values, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[full]
+        for k, factor in enumerate(_FACTORS[:hashes]):
+            least[full, k] = np.minimum.reduceat((values * factor >> np.uint64(32)).astype(np.uint32), starts)
+    return least
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document: set size, two sums that identify the set, band keys and low bytes of the MinHash values."""
     for whole in batches:
@@ -71,13 +84,11 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = shingle_sets(batch["text"])
             sizes = np.array([len(s) for s in sets])
             full = np.flatnonzero(sizes)
-            least = np.zeros((len(sets), HASHES), np.uint32)
+            least = _min_hashes(sets, HASHES)
             sums = np.zeros((2, len(sets)), np.uint64)
             if len(full):
                 values = np.concatenate(sets)
                 starts = (np.cumsum(sizes) - sizes)[full]
-                for k, factor in enumerate(_FACTORS):
-                    least[full, k] = np.minimum.reduceat((values * factor >> np.uint64(32)).astype(np.uint32), starts)
                 sums[0, full] = np.add.reduceat(values, starts)
                 sums[1, full] = np.add.reduceat(mix(values), starts)
             bands = np.zeros((len(sets), HASHES // BAND), np.uint64)
@@ -93,16 +104,16 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _survivors(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Which of the aligned sketches stay possible through all batches of the signature."""
     alive, matches = np.arange(len(one)), np.zeros(len(one), np.int64)
-    for seen, needed in _NEEDED.items():
+    for seen in range(BATCH, one.shape[1] + 1, BATCH):
         part = slice(seen - BATCH, seen)
         matches = matches + (one[alive, part] == other[alive, part]).sum(1)
-        keep = matches >= needed
+        keep = matches >= _NEEDED[seen]
         alive, matches = alive[keep], matches[keep]
     return alive
 
 
-def _sketches(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, HASHES)
+def _sketches(column: pd.Series, hashes: int = HASHES) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, hashes)
 
 
 def _screen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,8 +131,11 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pairs.loc[similar, ["a", "b"]]
 
 
-def _compare_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Survivors among the pairs of different components in each tile; rows come sorted by tile."""
+def _compare_tiles(batches: Iterator[pd.DataFrame], best: bool = False) -> Iterator[pd.DataFrame]:
+    """Survivors among the pairs of different components in each tile; rows come sorted by tile.
+
+    ``best`` leaves only the most similar partner of each row.
+    """
     rest = None
     for batch in batches:
         rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
@@ -129,18 +143,19 @@ def _compare_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             tile = rows[["key", "left", "right"]].to_numpy()
             cuts = np.flatnonzero((tile[1:] != tile[:-1]).any(1)) + 1
             whole = int(cuts[-1]) if len(cuts) else 0
-            yield _tile_pairs(rows.iloc[:whole], np.concatenate([[0], cuts])[:-1] if whole else [], cuts)
+            yield _tile_pairs(rows.iloc[:whole], np.concatenate([[0], cuts])[:-1] if whole else [], cuts, best)
             rest = rows.iloc[whole:]
     if rest is not None and len(rest):
-        yield _tile_pairs(rest, [0], [len(rest)])
+        yield _tile_pairs(rest, [0], [len(rest)], best)
 
 
-def _tile_pairs(rows: pd.DataFrame, starts, ends) -> pd.DataFrame:
+def _tile_pairs(rows: pd.DataFrame, starts, ends, best: bool) -> pd.DataFrame:
     if not len(rows):
         return pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})
     ids, component, sizes = (rows[c].to_numpy() for c in ("id", "component", "n_shingles"))
     block, left, right = (rows[c].to_numpy() for c in ("block", "left", "right"))
-    sketch, found = _sketches(rows["sketch"]), []
+    sketch, found = _sketches(rows["sketch"], ALL_HASHES), []
+    score, partner = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for a, b in zip(starts, ends):
         for i in range(a, b):
             other = np.arange(i + 1, b)
@@ -150,8 +165,18 @@ def _tile_pairs(rows: pd.DataFrame, starts, ends) -> pd.DataFrame:
                 wanted &= block[other] != block[i]
             other = other[wanted]
             if len(other):
-                other = other[_survivors(np.broadcast_to(sketch[i], (len(other), HASHES)), sketch[other])]
+                other = other[_survivors(np.broadcast_to(sketch[i], (len(other), ALL_HASHES)), sketch[other])]
+            if len(other) and best:
+                matches = (sketch[i] == sketch[other]).sum(1)
+                closer = matches > score[other]
+                score[other[closer]], partner[other[closer]] = matches[closer], i
+                if matches.max() > score[i]:
+                    score[i], partner[i] = matches.max(), other[matches.argmax()]
+            elif len(other):
                 found.append(np.stack([np.full(len(other), ids[i]), ids[other]], 1))
+    if best:
+        paired = np.flatnonzero(score)
+        found.append(np.stack([ids[paired], ids[partner[paired]]], 1))
     pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0) if found else np.zeros((0, 2), np.int64)
     return pd.DataFrame(pairs, columns=["a", "b"])
 
@@ -200,12 +225,15 @@ def _links(texts: DataFrame, heads: DataFrame) -> DataFrame:
         for whole in batches:
             for at, end in row_slices(whole["text"]):
                 batch = whole.slice(at, end - at)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())], ["id", "set"])
+                found = shingle_sets(batch["text"])
+                yield pa.RecordBatch.from_arrays([
+                    batch["id"], pa.array([s.tobytes() for s in found], pa.binary()),
+                    pa.array([row.tobytes() for row in _min_hashes(found, ALL_HASHES).astype(np.uint8)], pa.binary())],
+                    ["id", "set", "sketch"])
 
-    full = saved(texts.withColumnRenamed("doc_id", "id").join(ids, "id").mapInArrow(sets, "id long, set binary")
+    full = saved(texts.withColumnRenamed("doc_id", "id").join(ids, "id").mapInArrow(sets, "id long, set binary, sketch binary")
                  .dropDuplicates(["id"]), "shingle-sets")
-    sketches = heads.select("id", "n_shingles", "sketch")
+    sketches, sizes = heads.select("id", "n_shingles", "sketch"), heads.select("id", "n_shingles")
 
     def both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
         for side in ("a", "b"):
@@ -215,31 +243,40 @@ def _links(texts: DataFrame, heads: DataFrame) -> DataFrame:
     def verified(pairs: DataFrame) -> DataFrame:
         return both(pairs.distinct(), full, "set").mapInPandas(_verify, "a long, b long")
 
-    edges, placed = None, crowded.withColumn("component", F.col("id"))
-    for turn in range(TURNS):
-        pairs = _one_each(placed, turn)
-        sized = both(pairs, sketches, "sketch", "n_shingles").where(
+    def named(placed: DataFrame) -> DataFrame:
+        sized = both(_one_each(placed), sketches, "sketch", "n_shingles").where(
             100 * F.least("n_shingles_a", "n_shingles_b") >= PERCENT * F.greatest("n_shingles_a", "n_shingles_b"))
-        found = saved(verified(sized.mapInPandas(_screen, "a long, b long")), "links")
+        return sized.mapInPandas(_screen, "a long, b long")
+
+    def tiled(placed: DataFrame, best: bool) -> DataFrame:
+        blocks = F.ceil(F.col("n") / TILE).cast("int")
+        mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+        tiles = (placed.withColumn("blocks", blocks).withColumn("block", mine)
+                 .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
+                 .select("key", "id", "component", "block", F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right"))
+                 .join(sizes, "id").join(full.select("id", "sketch"), "id").repartition("key", "left", "right").sortWithinPartitions("key", "left", "right"))
+        return tiles.mapInPandas(partial(_compare_tiles, best=best), "a long, b long")
+
+    edges, placed = None, crowded.withColumn("component", F.col("id"))
+    for candidates in (named, partial(tiled, best=True), partial(tiled, best=False)):
+        found = saved(verified(candidates(placed)), "links")
         edges = found if edges is None else edges.unionByName(found)
-        placed = saved(_placed(crowded, connected(edges)), "open-buckets")
-
-    blocks = F.ceil(F.col("n") / TILE).cast("int")
-    mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    tiles = (placed.withColumn("blocks", blocks).withColumn("block", mine)
-             .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
-             .select("key", "id", "component", "block", F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right"))
-             .join(sketches, "id").repartition("key", "left", "right").sortWithinPartitions("key", "left", "right"))
-    rest = saved(verified(tiles.mapInPandas(_compare_tiles, "a long, b long")), "links")
-    return connected(edges.unionByName(rest))
-
-
-def _one_each(placed: DataFrame, turn: int) -> DataFrame:
-    """One pair (a, b) per class at most: with the class of lowest hash among those its buckets hold from other components."""
-    order = F.xxhash64("id", F.lit(turn))
-    centres = placed.groupBy("key").agg(F.min_by(F.struct("id", "component", order.alias("hash")), order).alias("centre"))
-    partner = (placed.join(centres, "key").where("component <> centre.component").groupBy("id")
-               .agg(F.min_by("centre.id", "centre.hash").alias("other")))
+        components = connected(edges)
+        placed = saved(_placed(crowded, components), "open-buckets")
+    return components
+
+
+def _one_each(placed: DataFrame) -> DataFrame:
+    """One pair (a, b) per class at most.
+
+    Each bucket names its class of lowest hash. A class takes the one from another
+    component that most of its buckets name, which is likely to be similar.
+    """
+    order = F.xxhash64("id")
+    centres = placed.groupBy("key").agg(F.min_by(F.struct("id", "component"), order).alias("centre"))
+    named = (placed.join(centres, "key").where("component <> centre.component").groupBy("id", F.col("centre.id").alias("other"))
+             .agg(F.count(F.lit(1)).alias("buckets")))
+    partner = named.groupBy("id").agg(F.max_by("other", F.struct("buckets", F.xxhash64("other"))).alias("other"))
     return partner.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
