@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from claimscope.plans import analyses, enrichment, extract, reports, streams
+from claimscope.plans import analyses, enrichment, extract, reports, streams, views
 
 JOBS = {
     "monthly_performance": analyses.monthly_performance,
@@ -98,4 +98,6 @@ JOBS = {
     "stream_quarantine_split": streams.stream_quarantine_split,
     "stream_load_typed_claims": streams.stream_load_typed_claims,
     "model_measures": reports.model_measures,
+    "regional_extract": extract.regional_extract,
+    "sql_analysis_views": views.sql_analysis_views,
 }

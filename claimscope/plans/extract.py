@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from claimscope.operators import audit as A
 from claimscope.operators import cleaning as C
 from claimscope.operators import quality as Q
+from claimscope.operators.relationships import restrict
 from claimscope.plans.pipeline import new_run
+from claimscope.schemas import REGIONAL_ROLE_REGIONS
 from claimscope.session import saved
 from claimscope.sources.files import read_manifest_csv, read_raw_csv
 from claimscope.sources.tables import read_dimensions, read_fact, read_manifest, read_raw, read_table
@@ -187,3 +189,22 @@ def reconcile_metrics(spark: SparkSession, root: str) -> DataFrame:
 def issue_resolution_log(spark: SparkSession, root: str) -> DataFrame:
     """Every removal and cell correction of the star build, written beside the issue log."""
     return new_run(spark, root, "resolutions").resolution_log()
+
+
+def regional_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the regions, claims and issues that a regional manager may see; list every row.
+
+    The three tables are written with all their columns. The region of the published
+    claim decides, not the text of the raw row.
+    """
+    run = new_run(spark, root, "regional")
+    tables = {"dim_region": run.dims["dim_region"], "fact_claims": run.build_star(), "data_quality_issues": run.validate()}
+    allowed = restrict(tables, {"dim_region": F.col("region").isin(*REGIONAL_ROLE_REGIONS)})
+    regions, claims, issues = (saved(allowed[name], f"regional-{name}") for name in tables)
+    labelled = claims.select("claim_id", "region_key").join(regions.select("region_key", "region"), "region_key")
+
+    def listed(name: str, rows: DataFrame, row_id: str) -> DataFrame:
+        return rows.select(F.lit(name).alias("table_name"), F.col(row_id).cast("string").alias("row_id"), "region")
+
+    return (listed("dim_region", regions, "region_key").unionByName(listed("fact_claims", labelled, "claim_id"))
+            .unionByName(listed("data_quality_issues", issues.join(labelled, "claim_id"), "issue_id")))
