@@ -33,7 +33,7 @@ def stream_quarantine_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_detect_defects(spark: SparkSession, root: str) -> DataFrame:
-    base = progress_dir(spark, "stream-defects", f"{root}/{RAW_TABLE}")
+    base = progress_dir(spark, "stream-issues", f"{root}/{RAW_TABLE}")
     source = S.raw_stream(spark, f"{root}/{RAW_TABLE}", "*")
     S.run(S.defects_stream(source, vocabulary(spark, root), f"{base}/issues", f"{base}/_checkpoint"))
     return spark.read.schema(S.ISSUE_SCHEMA).parquet(f"{base}/issues")

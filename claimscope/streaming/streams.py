@@ -7,8 +7,8 @@ or repeating rows. Sinks are exactly-once: the file sink commits through its
 own log, and ``foreachBatch`` writes each micro-batch into a folder named by the
 batch id, so a replayed batch overwrites its own output.
 
-Duplicate detection is the only stateful part: per claim id the state is the
-lowest raw row number seen so far. A row is a duplicate once a lower copy is
+Duplicate detection is the only stateful part: for each claim id the state holds the
+lowest raw row number seen so far, kept together for a bucket of claim ids. A row is a duplicate once a lower copy is
 known, so when a lower copy arrives late, the previously lowest row is emitted
 then; nothing emitted is ever withdrawn.
 """
@@ -32,7 +32,12 @@ ISSUE_SCHEMA = T.StructType([
     T.StructField("_raw_row_id", T.LongType()), T.StructField("claim_id", T.StringType()),
     T.StructField("issue_type", T.StringType()), T.StructField("value", T.StringType()),
 ])
-_FIRST_COPY_STATE = T.StructType([T.StructField("lowest_row_id", T.LongType())])
+#: Claim ids share this many states, so that Python is called once for many claims
+CLAIM_BUCKETS = 4_096
+_FIRST_COPIES_STATE = T.StructType([
+    T.StructField("claim_ids", T.ArrayType(T.StringType())), T.StructField("lowest_row_ids", T.ArrayType(T.LongType())),
+    T.StructField("copies", T.ArrayType(T.LongType())),
+])
 
 
 def raw_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
@@ -93,32 +98,38 @@ def read_routed_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_dir).drop("batch_id")
 
 
-def _later_copies(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit rows of a claim id that are not its lowest raw row, as soon as that is known."""
-    claim_id = key[0]
-    lowest = state.get[0] if state.exists else None
-    found: list[int] = []
+def _later_copies(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit rows that are not the lowest raw row of their claim id, as soon as that is known.
+
+    The state of a bucket holds, for each of its claim ids, the lowest row number and
+    how many rows had it.
+    """
+    first = {claim: (row, copies) for claim, row, copies in zip(*state.get)} if state.exists else {}
+    rows: list[int] = []
+    claims: list[str] = []
     for chunk in chunks:
-        ids = chunk["_raw_row_id"]
-        low = int(ids.min())
-        if lowest is None:
-            lowest = low
-        elif low < lowest:
-            found.append(lowest)
-            lowest = low
-        found.extend(int(i) for i in ids[ids > lowest])
-    state.update((lowest,))
-    if found:
-        yield pd.DataFrame({"_raw_row_id": found, "claim_id": claim_id,
-                            "issue_type": "Duplicate Row", "value": claim_id})
+        for claim, row in zip(chunk["claim_id"].tolist(), chunk["_raw_row_id"].tolist()):
+            lowest, copies = first.get(claim, (row, 0))
+            if row == lowest:
+                first[claim] = (row, copies + 1)
+                continue
+            if row < lowest:
+                first[claim] = (row, 1)
+            later, times = (lowest, copies) if row < lowest else (row, 1)
+            rows.extend([later] * times)
+            claims.extend([claim] * times)
+    state.update((list(first), [row for row, _ in first.values()], [copies for _, copies in first.values()]))
+    if rows:
+        yield pd.DataFrame({"_raw_row_id": rows, "claim_id": claims, "issue_type": "Duplicate Row", "value": claims})
 
 
 def defects_stream(stream: DataFrame, vocab: Vocabulary, table_dir: str, checkpoint_dir: str,
                    available_now: bool = True) -> StreamingQuery:
     """Append every defect found on arriving rows to an issue table."""
     rows = row_defects(stream, vocab)
-    copies = (stream.select("_raw_row_id", "claim_id").groupBy("claim_id")
-              .applyInPandasWithState(_later_copies, ISSUE_SCHEMA, _FIRST_COPY_STATE, "append",
+    bucket = F.pmod(F.xxhash64("claim_id"), F.lit(CLAIM_BUCKETS)).alias("bucket")
+    copies = (stream.where("claim_id is not null").select(bucket, "_raw_row_id", "claim_id").groupBy("bucket")
+              .applyInPandasWithState(_later_copies, ISSUE_SCHEMA, _FIRST_COPIES_STATE, "append",
                                       GroupStateTimeout.NoTimeout))
     issues = rows.select(*ISSUE_SCHEMA.fieldNames()).unionByName(copies)
     writer = (issues.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)

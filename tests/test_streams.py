@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimscope.operators import cleaning, quality
 from claimscope.plans import streams as jobs
+from claimscope.schemas import RAW_SCHEMA
 from claimscope.sources.tables import read_dimensions, read_raw
 from claimscope.streaming import streams as S
 from tests.oracle import data_root
@@ -61,6 +62,23 @@ def test_defect_stream_survives_a_restart_and_matches_batch(spark, arrival):
     assert streamed.groupBy("_raw_row_id", "issue_type").count().where("count > 1").count() == 0
 
 
+def test_many_claims_share_a_state_and_late_lower_copies_are_found(spark, tmp_path):
+    def rows(low, high, claim):
+        made = {"_raw_row_id": F.col("id"), "claim_id": claim}
+        return spark.range(low, high).select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA])
+
+    claim = F.concat(F.lit("made-up-"), F.col("id") % 6000)
+    late = rows(6000, 12000, claim).unionByName(rows(6000, 6005, claim)).unionByName(rows(20000, 20003, F.lit(None)))
+    source, vocab = tmp_path / "source", _vocab(spark)
+    for raw in (late, rows(0, 50, claim)):
+        raw.coalesce(1).write.mode("append").parquet(str(source))
+        query = S.run(S.defects_stream(S.raw_stream(spark, str(source)), vocab, str(tmp_path / "issues"), str(tmp_path / "checkpoint")))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= S.CLAIM_BUCKETS
+    copies = spark.read.schema(S.ISSUE_SCHEMA).parquet(str(tmp_path / "issues")).where("issue_type = 'Duplicate Row'")
+    assert copies.count() == 55
+    _same(copies, quality.duplicate_defects(spark.read.schema(RAW_SCHEMA).parquet(str(source))))
+
+
 def test_quarantine_stream_routes_each_row_once(spark, arrival):
     raw, files = arrival
     base = Path(tempfile.mkdtemp(prefix="claimscope-stream-"))
