@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from claimscope.operators import enrich, portfolio, review
+from claimscope.operators import enrich, pages, portfolio, review
 from claimscope.operators.ranking import global_position
-from claimscope.sources.tables import read_fact, read_table
+from claimscope.sources.tables import read_dimensions, read_fact, read_table
 from tests.oracle import data_root
 
 
@@ -65,6 +65,13 @@ def test_jobs_use_no_python_udf_and_broadcast_dimensions(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
+def test_policies_are_not_carried_through_the_breakdowns_of_the_financial_page(spark):
+    root = data_root("sf0.001")
+    plan = _plan(pages.financial_page(read_fact(spark, root), read_dimensions(spark, root)))
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line and "grouping_id" in line]
+    assert shuffles and not any("policy_id" in line for line in shuffles)
+
+
 def test_scan_prunes_columns(spark):
     fact = read_fact(spark, data_root("sf0.01"))
     plan = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple")
