@@ -53,12 +53,12 @@ def load_typed_csv(spark: SparkSession, path: str, columns: list[str] | None = N
                        for c in df.columns])
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
     """Write a table as CSV for interchange: header, ISO dates, nulls as empty fields,
-    padding kept."""
+    padding kept. ``compression`` is a codec that Spark knows, such as gzip."""
     (df.write.mode(mode).options(header="true", dateFormat="yyyy-MM-dd", nullValue="", emptyValue='""',
                                  ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-                                 escape='"', quoteAll="false")
+                                 escape='"', quoteAll="false", compression=compression)
      .csv(path))
 
 
