@@ -128,3 +128,18 @@ def test_packing_keeps_every_id_once_without_padding(docs):
             at += length
         assert at <= packing.SEQUENCE and at & (at - 1) == 0
     assert not packing.pack(docs.where(F.lit(False)), definition, 1).count()
+
+
+def test_packing_encodes_plain_words_together():
+    encoder = packing._Encoder((Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text(encoding="utf-8"))
+    encode, calls = encoder.tokenizer.encode_batch_fast, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return encode(texts, **options)
+
+    encoder.tokenizer = Counting()
+    texts = [" ".join(f"{a}{b}tern{mark}" for a in "abcdefghij" for b in "klmnopqrst") for mark in ("", ",", ").")] + ["İ_ É= ß's. " + "x" * 80 + "!"]
+    assert encoder.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in encode(texts, add_special_tokens=False)]
+    assert len(calls) < 10
